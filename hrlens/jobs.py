@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlens.operators import history
+from hrlens.operators import hierarchy, history
 from hrlens.plans import attrition, dashboard, equity, recommendations, risk
 from hrlens.sources.tables import HRTables
 
@@ -209,3 +209,19 @@ def workforce_trends(spark: SparkSession, folder: str) -> DataFrame:
 def salary_percentiles_by_level(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
     hr = HRTables(spark, folder)
     return equity.salary_percentiles_by_level(hr.salaries, hr.employees, as_of)
+
+
+def org_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.org_depth(HRTables(spark, folder).employees)
+
+
+def management_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.management_chain(HRTables(spark, folder).employees)
+
+
+def check_manager_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.manager_cycles(HRTables(spark, folder).employees)
+
+
+def org_rollup_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    return hierarchy.org_rollup_attrition(HRTables(spark, folder).employees)
