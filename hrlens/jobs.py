@@ -9,12 +9,16 @@ examples and tests use; pass `as_of` for any other date.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hrlens.operators import hierarchy, history
-from hrlens.plans import attrition, dashboard, equity, recommendations, risk
-from hrlens.sources.tables import HRTables
+from hrlens.operators import changes, hierarchy, history
+from hrlens.plans import attrition, dashboard, equity, quality, recommendations, risk
+from hrlens.schemas import PRIMARY_KEYS, TYPED_TABLES
+from hrlens.sources import exports
+from hrlens.sources.tables import HRTables, new_work_folder, save_tables, table_path, write_snapshot
+from hrlens.streaming import feeds
 
 REPORTING_DATE = dt.date(2026, 6, 30)
 TREND_START, TREND_END = "2018-01", "2026-12"
@@ -225,3 +229,169 @@ def check_manager_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 def org_rollup_attrition(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.org_rollup_attrition(HRTables(spark, folder).employees)
+
+
+# Load checks.
+
+
+def _check_tables(hr: HRTables, names) -> dict[str, DataFrame]:
+    return {name: getattr(hr, name) for name in names}
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return quality.check_primary_keys(_check_tables(hr, PRIMARY_KEYS))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_check_tables(HRTables(spark, folder), TYPED_TABLES))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(_check_tables(HRTables(spark, folder), TYPED_TABLES))
+
+
+def check_salary_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_salary_intervals(HRTables(spark, folder).salaries)
+
+
+def exit_record_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return quality.exit_record_reconciliation(hr.employees, hr.attrition_data)
+
+
+def dedupe_exit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the deduplicated exit table to a fresh folder and returns it."""
+    deduped = quality.dedupe_exit_records(HRTables(spark, folder).attrition_data)
+    return write_snapshot(deduped, new_work_folder(spark, "attrition_data_deduplicated"))
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    hr = HRTables(spark, folder)
+    tables = _check_tables(hr, PRIMARY_KEYS)
+    return quality.data_quality_summary(
+        tables, hierarchy.manager_cycles(hr.employees), exports.export_rejects(hr.hr_exports)
+    )
+
+
+# Change feed.
+
+
+def dedupe_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.dedupe_change_feed(HRTables(spark, folder).employee_changes)
+
+
+def apply_employee_changes(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Writes the updated employees table to a fresh folder and returns it."""
+    hr = HRTables(spark, folder)
+    updated = changes.apply_employee_changes(hr.employees, hr.employee_changes, cutoff)
+    return write_snapshot(updated, new_work_folder(spark, "employees_updated"))
+
+
+def employee_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the history table to a fresh folder and returns it."""
+    hr = HRTables(spark, folder)
+    history_table = changes.employee_history_intervals(hr.employees, hr.employee_changes)
+    return write_snapshot(history_table, new_work_folder(spark, "employee_history"))
+
+
+def late_change_report(spark: SparkSession, folder: str, lateness=dt.timedelta(days=1)) -> DataFrame:
+    return changes.late_changes(HRTables(spark, folder).employee_changes, lateness)
+
+
+def stream_employee_changes_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Drains the change feed as a stream into the employees table; returns the newest table.
+
+    `work` holds the checkpoint, the state and the table snapshots; passing the
+    same folder again resumes from the checkpoint.
+    """
+    work = work or new_work_folder(spark, "employee_changes_stream")
+    query = feeds.employee_changes_upsert(
+        HRTables(spark, folder).employees,
+        folder,
+        f"{work}/checkpoint",
+        f"{work}/state",
+        f"{work}/employees",
+        file_glob="employee_changes.parquet",
+    )
+    feeds.run_to_end(query)
+    return feeds.read_latest(spark, f"{work}/employees")
+
+
+def stream_exit_counts_by_month(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Maintains the monthly exit counts from exit records as a stream; returns the newest counts."""
+    work = work or new_work_folder(spark, "exit_counts_stream")
+    queries = feeds.exit_counts_by_month(
+        spark, folder, f"{work}/checkpoint", f"{work}/counts", file_glob="attrition_data.parquet"
+    )
+    feeds.run_to_end(queries)
+    return feeds.read_exit_counts(spark, f"{work}/counts")
+
+
+# Spreadsheet exports.
+
+
+def _ingest(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return exports.ingest_export(HRTables(spark, folder).hr_exports, table)
+
+
+def ingest_departments_export(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "departments")
+
+
+def ingest_employees_export(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "employees")
+
+
+def ingest_salaries_export(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "salaries")
+
+
+def ingest_reviews_export(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "performance_reviews")
+
+
+def ingest_attrition_export(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "attrition_data")
+
+
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_rejects(HRTables(spark, folder).hr_exports)
+
+
+def upsert_employees_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the merged employees table to a fresh folder and returns it."""
+    hr = HRTables(spark, folder)
+    winners = exports.export_winners(hr.hr_exports, "employees")
+    merged = exports.upsert(hr.employees, winners, "employee_id")
+    return write_snapshot(merged, new_work_folder(spark, "employees_merged"))
+
+
+def merge_exports_into_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the five merged tables and the rejects under a fresh folder; returns the counts."""
+    hr = HRTables(spark, folder)
+    work = new_work_folder(spark, "merged_tables")
+    write_snapshot(exports.export_rejects(hr.hr_exports), f"{work}/export_rejects")
+    counts = []
+    for table, key in ((t, PRIMARY_KEYS[t]) for t in TYPED_TABLES):
+        current = getattr(hr, table)
+        winners = write_snapshot(exports.export_winners(hr.hr_exports, table), f"{work}/_winners/{table}")
+        write_snapshot(exports.upsert(current, winners, key), table_path(work, table))
+        counts.append(exports.merge_counts(current, winners, key, table))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    hr = HRTables(spark, folder)
+    parts = []
+    for table in ("salaries", "performance_reviews", "attrition_data"):
+        key = PRIMARY_KEYS[table]
+        parts.append(exports.assign_surrogate_ids(_ingest(spark, folder, table), getattr(hr, table), key, table))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def save_hr_tables(spark: SparkSession, folder: str, database: str = "hr", location: str | None = None) -> DataFrame:
+    """Stores the five tables under `database` (created at `location` when new)."""
+    hr = HRTables(spark, folder)
+    location = location or new_work_folder(spark, "warehouse")
+    return save_tables(spark, {t: getattr(hr, t) for t in TYPED_TABLES}, database, location)

@@ -7,6 +7,8 @@ changing results.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -157,7 +159,10 @@ MAX_LENGTHS: dict[str, dict[str, int]] = {
 }
 
 # Value ranges that the schema states only as comments: (low, high) inclusive.
-VALUE_RANGES: dict[str, dict[str, tuple[str, str]]] = {
-    "performance_reviews": {"rating": ("1.00", "5.00")},
-    "attrition_data": {"last_performance_rating": ("1.00", "5.00"), "satisfaction_score": ("1", "10")},
+VALUE_RANGES: dict[str, dict[str, tuple[Decimal | int, Decimal | int]]] = {
+    "performance_reviews": {"rating": (Decimal("1.00"), Decimal("5.00"))},
+    "attrition_data": {
+        "last_performance_rating": (Decimal("1.00"), Decimal("5.00")),
+        "satisfaction_score": (1, 10),
+    },
 }

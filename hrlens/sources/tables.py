@@ -8,8 +8,10 @@ scan.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrlens.schemas import SCHEMAS, TYPED_TABLES
 
@@ -63,30 +65,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
-def use_database(spark: SparkSession, name: str) -> None:
-    """Create the namespace if it is absent and make it current."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+def use_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the namespace if it is absent and make it current.
+
+    `location` places a new namespace's tables in a folder every executor can
+    reach; an existing namespace keeps its own.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
     spark.catalog.setCurrentDatabase(name)
 
 
-def save_tables(spark: SparkSession, frames: dict[str, DataFrame], database: str) -> DataFrame:
+def save_tables(
+    spark: SparkSession, frames: dict[str, DataFrame], database: str, location: str | None = None
+) -> DataFrame:
     """Store the five typed tables under a namespace, replacing earlier copies.
 
-    Each frame is cast to its declared schema before writing. Returns one row
-    per table with the rows now stored, read back from the written tables.
+    Each frame is cast to its declared schema before writing, values unchanged.
+    Returns one row per table with the rows now stored, counted from the
+    written tables.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     counts = []
     for name, schema in TYPED_TABLES.items():
-        frame = frames[name].select(*[frame_col(frames[name], f.name).cast(f.dataType).alias(f.name) for f in schema])
+        frame = frames[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
         target = f"`{database}`.`{name}`"
         frame.write.mode("overwrite").format("parquet").saveAsTable(target)
-        counts.append(spark.table(target).groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS row_count"))
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+        counts.append(
+            spark.table(target).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), "row_count"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)
 
 
-def frame_col(frame: DataFrame, name: str):
-    return frame[name]
+def write_snapshot(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new folder and return it read back, which also cuts its lineage."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
