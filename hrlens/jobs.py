@@ -12,9 +12,10 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrlens.operators import changes, hierarchy, history
-from hrlens.plans import attrition, dashboard, equity, quality, recommendations, risk
+from hrlens.plans import attrition, dashboard, equity, feedback, models, quality, recommendations, risk
 from hrlens.schemas import PRIMARY_KEYS, TYPED_TABLES
 from hrlens.sources import exports
 from hrlens.sources.tables import HRTables, new_work_folder, save_tables, table_path, write_snapshot
@@ -395,3 +396,31 @@ def save_hr_tables(spark: SparkSession, folder: str, database: str = "hr", locat
     hr = HRTables(spark, folder)
     location = location or new_work_folder(spark, "warehouse")
     return save_tables(spark, {t: getattr(hr, t) for t in TYPED_TABLES}, database, location)
+
+
+# Text and models.
+
+
+def exit_feedback_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return feedback.exit_feedback_terms(HRTables(spark, folder).attrition_data)
+
+
+def exit_feedback_topics(spark: SparkSession, folder: str, topics: int = 8) -> DataFrame:
+    """Each exit record with its most likely feedback theme and that theme's top terms."""
+    assignments, themes = feedback.exit_feedback_topics(HRTables(spark, folder).attrition_data, topics)
+    return assignments.join(F.broadcast(themes), "topic", "left").select(
+        "attrition_id", "employee_id", "termination_reason", "topic", "topic_weight", "top_terms"
+    )
+
+
+def adjusted_pay_gap(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return models.adjusted_pay_gap(hr.salaries, hr.employees, as_of)
+
+
+def attrition_model_scores(spark: SparkSession, folder: str, as_of=REPORTING_DATE, model_path: str | None = None) -> DataFrame:
+    """Trains the leaving model on the year before as_of, stores it, and scores active employees."""
+    hr = HRTables(spark, folder)
+    model = models.train_leaving_model(hr.employees, hr.salaries, hr.performance_reviews, as_of)
+    model.write().overwrite().save(model_path or new_work_folder(spark, "leaving_model"))
+    return models.score_leaving(model, hr.employees, hr.salaries, hr.performance_reviews, as_of)
