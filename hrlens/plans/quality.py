@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from hrlens.operators.intervals import smallest_overlapping
 from hrlens.schemas import FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS, VALUE_RANGES
 
 
@@ -124,9 +125,8 @@ def check_salary_intervals(salaries: DataFrame) -> DataFrame:
 
     - end_before_start: end_date < effective_date.
     - overlap: another row of the same employee intersects it; other_salary_id
-      is the smallest such row. Found by a join on employee_id with the
-      intersection test as the join condition; AQE splits a partition that one
-      employee makes large.
+      is the smallest such row. Found with dyadic day blocks
+      (operators.intervals), so no pair of rows of one employee is compared.
     - duplicate: a row with a smaller salary_id has the same employee, amount,
       start and end (NULLs equal); other_salary_id is the smallest. Found with
       an aggregate per repeated value and a join back, so no group is gathered
@@ -140,22 +140,8 @@ def check_salary_intervals(salaries: DataFrame) -> DataFrame:
         F.lit(None).cast(LongType()).alias("other_salary_id"),
     )
 
-    a = rows.select("salary_id", "employee_id", F.col("effective_date").alias("a_start"), F.col("end_date").alias("a_end"))
-    b = rows.select(
-        F.col("salary_id").alias("b_id"), F.col("employee_id").alias("b_emp"),
-        F.col("effective_date").alias("b_start"), F.col("end_date").alias("b_end"),
-    )
-    intersects = (
-        (F.col("employee_id") == F.col("b_emp"))
-        & (F.col("salary_id") != F.col("b_id"))
-        & (F.col("b_end").isNull() | (F.col("a_start") < F.col("b_end")))
-        & (F.col("a_end").isNull() | (F.col("b_start") < F.col("a_end")))
-    )
-    overlaps = (
-        a.join(b, intersects)
-        .groupBy("salary_id", "employee_id")
-        .agg(F.min("b_id").alias("other_salary_id"))
-        .select("salary_id", F.lit("overlap").alias("issue"), "employee_id", "other_salary_id")
+    overlaps = smallest_overlapping(rows, "employee_id", "salary_id", "effective_date", "end_date").select(
+        "salary_id", F.lit("overlap").alias("issue"), "employee_id", F.col("other_id").alias("other_salary_id")
     )
 
     same = ["employee_id", "salary_amount", "effective_date", "end_date"]
