@@ -309,7 +309,19 @@ def workforce_trends(
             F.count("salary_amount").alias("salary_rows"),
         )
     )
-    yearly = ratings.join(pay, ["year", "department_name"], "full")
+    # A full join that treats the NULL department name as one group on both sides.
+    pay_keyed = pay.withColumnsRenamed({"year": "_pay_year", "department_name": "_pay_department"})
+    same = (F.col("year") == F.col("_pay_year")) & F.col("department_name").eqNullSafe(F.col("_pay_department"))
+    yearly = ratings.join(pay_keyed, same, "full").select(
+        F.coalesce(F.col("year"), F.col("_pay_year")).alias("year"),
+        F.when(F.col("year").isNotNull(), F.col("department_name")).otherwise(F.col("_pay_department")).alias(
+            "department_name"
+        ),
+        "avg_rating",
+        "review_count",
+        "avg_salary",
+        "salary_rows",
+    )
     previous = yearly.select(
         (F.col("year") + 1).alias("_year"),
         F.col("department_name").alias("_department"),
