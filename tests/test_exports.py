@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from hrlens.schemas import HR_EXPORTS
 from hrlens.sources import exports
 
@@ -119,3 +121,45 @@ def test_surrogate_ids_continue_the_sequence(spark):
     out = {r.record_id: (r.final_id, r.assigned) for r in exports.assign_surrogate_ids(
         rows, existing, "salary_id", "salaries").collect()}
     assert out == {3: (21, True), 2: (22, True), 1: (23, True), 5: (24, True), 4: (20, False)}
+
+
+def test_csv_files_round_trip(spark, small, tmp_path):
+    from hrlens.sources.tables import read_table
+
+    for table in ["salaries", "performance_reviews", "attrition_data"]:
+        original = read_table(spark, small, table)
+        folder = str(tmp_path / table)
+        (
+            original.write.option("header", "true").option("quote", '"').option("escape", '"')
+            .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(folder)
+        )
+        back = exports.read_csv_export(spark, table, folder)
+        assert back.where("reason IS NOT NULL").count() == 0
+        columns = original.columns
+        restored = back.select(*columns)
+
+        def bag(df):
+            return sorted((tuple(r) for r in df.collect()), key=repr)
+
+        # Empty strings become NULL on the way back, as an empty CSV field means NULL.
+        expected = original.select(*[
+            F.when(F.col(c) != "", F.col(c)) if t == "string" else F.col(c) for c, t in original.dtypes
+        ])
+        assert bag(restored) == bag(expected)
+
+
+def test_csv_files_with_bad_records(spark, tmp_path):
+    path = tmp_path / "departments.csv"
+    # Made-up export file with a short record and a bad number.
+    path.write_text(
+        "department_id,department_name,cost_center,headcount_budget\n"
+        '1,"Sales, North",CC1,10\n'
+        "2,Ops,CC2\n"
+        "3,Finance,CC3,1x\n"
+    )
+    rows = {r.department_id: (r.reason, r.bad_column) for r in
+            exports.read_csv_export(spark, "departments", str(path)).collect()}
+    assert rows[1] == (None, None)
+    assert rows[3] == ("bad_value", "headcount_budget")
+    assert ("field_count", None) in rows.values()
