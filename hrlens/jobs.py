@@ -369,16 +369,25 @@ def upsert_employees_from_exports(spark: SparkSession, folder: str) -> DataFrame
 
 
 def merge_exports_into_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the five merged tables and the rejects under a fresh folder; returns the counts."""
+    """Writes the five merged tables and the rejects under a fresh folder; returns the counts.
+
+    Each export is parsed once into a written snapshot, from which both its
+    rejects and its winners are taken.
+    """
     hr = HRTables(spark, folder)
     work = new_work_folder(spark, "merged_tables")
-    write_snapshot(exports.export_rejects(hr.hr_exports), f"{work}/export_rejects")
-    counts = []
+    counts, rejects = [], []
     for table, key in ((t, PRIMARY_KEYS[t]) for t in TYPED_TABLES):
         current = getattr(hr, table)
-        winners = write_snapshot(exports.export_winners(hr.hr_exports, table), f"{work}/_winners/{table}")
+        parsed = write_snapshot(exports.parse_export(hr.hr_exports, table), f"{work}/_parsed/{table}")
+        rejects.append(parsed.where(F.col("reason").isNotNull()).select(*exports.REJECT_COLUMNS))
+        valid = parsed.where(F.col("reason").isNull()).select(
+            *exports.SOURCE_COLUMNS, *[f.name for f in TYPED_TABLES[table].fields]
+        )
+        winners = write_snapshot(exports.latest_per_key(valid, key), f"{work}/_winners/{table}")
         write_snapshot(exports.upsert(current, winners, key), table_path(work, table))
         counts.append(exports.merge_counts(current, winners, key, table))
+    write_snapshot(reduce(DataFrame.unionByName, rejects), f"{work}/export_rejects")
     return reduce(DataFrame.unionByName, counts)
 
 
