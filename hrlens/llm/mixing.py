@@ -66,9 +66,9 @@ def apportion(parties: DataFrame, seats: Column, within: list[str]) -> DataFrame
     counted = (
         parties.withColumn("seats", seats.cast("long"))
         .withColumn("all_votes", F.sum("votes").over(group))
-        .withColumn("n", F.count(F.lit(1)).over(group))
-        .withColumn("sure", at(F.col("seats") - F.col("n") / 2 - 1))
-        .withColumn("most", at(F.col("seats") + F.col("n") / 2 + 1))
+        .withColumn("rivals", F.count(F.lit(1)).over(group))
+        .withColumn("sure", at(F.col("seats") - F.col("rivals") / 2 - 1))
+        .withColumn("most", at(F.col("seats") + F.col("rivals") / 2 + 1))
         .withColumn("open", F.col("seats") - F.sum("sure").over(group))
     )
     quotient = F.col("votes") / (2 * F.col("seat") - 1)
