@@ -86,8 +86,9 @@ def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose hash occurs in two documents, with one of the others. Counted before it is
-    shuffled, so a very common passage costs one row a task; `rows` is read twice."""
-    docs = rows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+    shuffled, so a very common passage costs one row a task. The result is stored: Spark can then
+    split a large key of the join. `rows` is read twice."""
+    docs = stored(rows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last"), "shared-hashes")
     return rows.join(docs, "hash").select("doc", "at", F.when(F.col("doc") == F.col("first"), F.col("last")).otherwise(F.col("first")).alias("other"))
 
 
