@@ -15,12 +15,15 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from importlib.resources import files
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hrlens.llm.byte_bpe import Remembered
+
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -37,7 +40,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.seen, self.main = [-1], [{"tag=root"}], [False]
+        self.parents, self.seen, self.main = [-1], [frozenset({"tag=root"})], [False]
         self.letters, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.run, self.in_link = [("root", 0)], [], False
@@ -71,7 +74,7 @@ class Page(HTMLParser):
         own = dict(attrs)
         names = NAME_PARTS(f"{own.get('class') or ''} {own.get('id') or ''} {own.get('role') or ''}".lower())
         self.parents.append(self.open[-1][1])
-        self.seen.append({f"tag={tag}", *(f"name={name}" for name in names)})
+        self.seen.append(frozenset((f"tag={tag}", *(f"name={name}" for name in names))))
         self.main.append("data-main" in own or self.main[self.parents[-1]] and "data-not" not in own)
         self.letters.append(0)
         self.linked.append(0)
@@ -94,13 +97,18 @@ class Page(HTMLParser):
         self.letters[at] += len(data)
         self.linked[at] += len(data) * self.in_link
 
-    def features(self, at: int) -> set[str]:
+    def features(self, at: int) -> frozenset[str]:
         """What is seen of an element: its tag, names, and how much text and links it has."""
         letters = self.letters[at]
         size = "none" if not letters else "short" if letters < 40 else "long"
         return self.seen[at] | {f"text={size}", f"links={letters > 0 and 2 * self.linked[at] > letters}"}
 
 
+def _scaled(other: float, content: float) -> tuple[float, float]:
+    total = other + content
+    return other / total, content / total
+
+
 class TreeModel:
     """Probabilities of content (1) and other elements (0), counted on labelled pages."""
 
@@ -116,35 +124,34 @@ class TreeModel:
                     seen[feature][label] += 1
         self.steps = steps / steps.sum(axis=1, keepdims=True)
         self.seen = {feature: counts / total for feature, counts in seen.items()}
+        self.evidence = Remembered(self._of_features)
 
-    def _evidence(self, page: Page, at: int) -> np.ndarray:
-        found = np.ones(2)
-        for feature in page.features(at):
-            if feature in self.seen:  # others tell nothing
-                found = found * self.seen[feature]
-        return found / found.sum()
+    def _of_features(self, features: frozenset[str]) -> tuple[float, float]:
+        """How well features fit other elements and content. Those never seen tell nothing."""
+        found = [self.seen[feature] for feature in features if feature in self.seen]
+        return _scaled(prod(float(f[0]) for f in found), prod(float(f[1]) for f in found))
 
-    def marginals(self, page: Page) -> np.ndarray:
+    def marginals(self, page: Page) -> list[float]:
         """Each element's probability of being content, by sum-product messages."""
-        n = len(page.parents)
-        below = np.array([self._evidence(page, at) for at in range(n)])
-        below[0] = 1, 1e-9  # the page as a whole isn't content
-        up = np.ones((n, 2))
-        for at in range(n - 1, 0, -1):  # children come after their parents
-            up[at] = self.steps @ (below[at] / below[at].sum())
-            below[page.parents[at]] *= up[at]
-            below[page.parents[at]] /= below[page.parents[at]].sum()
-        belief = below / below.sum(axis=1, keepdims=True)
-        for at in range(1, n):
-            rest = belief[page.parents[at]] / up[at]
-            belief[at] *= (rest / rest.sum()) @ self.steps
-            belief[at] /= belief[at].sum()
-        return belief[:, 1]
+        (s00, s01), (s10, s11) = self.steps.tolist()
+        below = [self.evidence[page.features(at)] for at in range(len(page.parents))]
+        below[0] = 1.0, 0.0  # the page as a whole isn't content
+        up = [(1.0, 1.0)] * len(below)
+        for at in range(len(below) - 1, 0, -1):  # children come after their parents
+            other, content = below[at]
+            up[at] = s00 * other + s01 * content, s10 * other + s11 * content
+            parent = below[page.parents[at]]
+            below[page.parents[at]] = _scaled(parent[0] * up[at][0], parent[1] * up[at][1])
+        for at in range(1, len(below)):  # from here on with what stands above, too
+            parent = below[page.parents[at]]
+            other, content = parent[0] / up[at][0], parent[1] / up[at][1]
+            below[at] = _scaled(below[at][0] * (other * s00 + content * s10), below[at][1] * (other * s01 + content * s11))
+        return [content for _, content in below]
 
     def text(self, html: str) -> str:
         page = Page(html)
-        content = self.marginals(page) > 0.5
-        return "\n".join(text for at, text in page.blocks if content[at])
+        content = self.marginals(page)
+        return "\n".join(text for at, text in page.blocks if content[at] > 0.5)
 
 
 def labelled_pages() -> list[str]:
