@@ -104,6 +104,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.longest = ranks, max(map(len, ranks))
         self.by_id = {rank: token for token, rank in ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         #: White space that a cut before a single space would tear apart.
         self.torn = regex.compile(r"\s \s|\s \Z").search
@@ -115,14 +116,17 @@ class Codec:
 
     def _merged(self, data: bytes) -> list[bytes]:
         """The encoding by repeated merging, for the few bytes of a pair of tokens."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == len(self.ranks):
-                break
+        ranks = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < none:
             k = ranks.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank(parts[k - 1] + parts[k], none)
+            if k < len(ranks):
+                ranks[k] = rank(parts[k] + parts[k + 1], none)
         return parts
 
     def _piece_ids(self, piece: str) -> bytes:
@@ -135,7 +139,7 @@ class Codec:
                 tokens.append(self.last[data])
                 data = data[: -len(tokens[-1])]
             tokens.reverse()
-        return np.array([self.ranks[t] for t in tokens], "<u4").tobytes()
+        return b"".join([self.packed[t] for t in tokens])
 
     def _last_token(self, prefix: bytes) -> bytes:
         if prefix in self.ranks:
