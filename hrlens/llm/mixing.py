@@ -89,29 +89,33 @@ def mix(documents: DataFrame, size: str = "size", source: str = "source", key: s
 
     `documents` is read twice. `key` draws the order; equal keys are ordered by size.
     """
-    drawn = F.xxhash64(F.lit(SEED), F.col(key), F.col(size))
-    rows = documents.drop("source_size", "target", "taken").withColumn("drawn", drawn)
-    sizes = rows.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"), F.count(F.lit(1)).alias("n"))
+    kept = [name for name in documents.columns if name not in ("source_size", "target", "taken")]
+    rows = documents.select(
+        F.struct(*kept).alias("row"),  # apart, so that its names can't clash with those used here
+        F.col(source).alias("source"),
+        F.col(size).alias("size"),
+        F.col(key).alias("key"),
+        F.xxhash64(F.lit(SEED), F.col(key), F.col(size)).alias("drawn"),
+    )
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     parties = source_targets(sizes).withColumns({"party": F.col("source"), "votes": F.col("target")})
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS)
-    sources = apportion(parties, blocks, []).drop("party", "votes").withColumnRenamed("quota", "blocks")
-    sources = sources.withColumn("shards", F.ceil(F.col("n") / SHARD_DOCUMENTS)).withColumnRenamed("source", "of")
+    sources = apportion(parties, blocks, []).drop("party", "votes").withColumnsRenamed({"quota": "blocks", "source": "of"})
+    sources = sources.withColumn("shards", F.ceil(F.col("n") / SHARD_DOCUMENTS))
 
-    sharded = (
-        rows.join(sources, F.col(source).eqNullSafe(F.col("of")))
-        .withColumn("shard", F.pmod(F.shiftrightunsigned("drawn", 20), F.col("shards")))
+    sharded = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn(
+        "shard", F.pmod(F.shiftrightunsigned("drawn", 20), F.col("shards"))
     )
-    shards = sharded.groupBy("of", "shard", "blocks").agg(F.sum(size).alias("words"))
+    shards = sharded.groupBy("of", "shard", "blocks").agg(F.sum("size").alias("words"))
     shards = apportion(shards.withColumns({"party": F.col("shard"), "votes": F.col("words")}), F.col("blocks"), ["of"])
     shards = shards.select(F.col("of").alias("in_source"), F.col("shard").alias("in_shard"), "words", "quota")
     placed = sharded.join(shards, F.col("of").eqNullSafe(F.col("in_source")) & (F.col("shard") == F.col("in_shard")))
 
-    laid = Window.partitionBy("of", "shard").orderBy("drawn", key).rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("end", F.sum(size).over(laid))
-    taken = _taken_before(F.col("end")) - _taken_before(F.col("end") - F.col(size))
-    return placed.withColumn("taken", F.least(taken, MOST_REPEATS * F.col(size)).cast("long")).select(
-        *(k for k in rows.columns if k != "drawn"), "source_size", "target", "taken"
-    )
+    laid = Window.partitionBy("of", "shard").orderBy("drawn", "key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("end", F.sum("size").over(laid))
+    taken = _taken_before(F.col("end")) - _taken_before(F.col("end") - F.col("size"))
+    added = ["source_size", "target", F.least(taken, MOST_REPEATS * F.col("size")).cast("long").alias("taken")]
+    return placed.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
 def _taken_before(place: Column) -> Column:
