@@ -52,6 +52,15 @@ def exact_mean(total: Column, count: Column, input_scale: int, scale: int, preci
     return exact_ratio(unscaled(total, input_scale), _whole(count) * F.lit(10**input_scale), scale, precision)
 
 
+def mean_of_ratios(total: Column, count: Column, input_scale: int, scale: int, precision: int) -> Column:
+    """total / count, where total sums ratios that were themselves cut to `input_scale` places.
+
+    Cutting moves the mean by less than the last place carried. Rounding four places earlier
+    first undoes that, so a mean that is exactly a tie rounds away from zero as it should.
+    """
+    return round_half_away(exact_mean(total, count, input_scale, input_scale - 4, 38), scale, precision)
+
+
 def round_half_away(c: Column, scale: int, precision: int) -> Column:
     """Round an exact decimal half away from zero (Spark's decimal ROUND is HALF_UP)."""
     return F.round(c, scale).cast(DecimalType(precision, scale))

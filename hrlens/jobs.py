@@ -9,13 +9,25 @@ examples and tests use; pass `as_of` for any other date.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlens.operators import changes, hierarchy, history
-from hrlens.plans import attrition, dashboard, equity, feedback, models, quality, recommendations, risk
+from hrlens.plans import (
+    attrition,
+    dashboard,
+    equity,
+    feedback,
+    models,
+    pay_ranges,
+    quality,
+    recommendations,
+    risk,
+    timing,
+)
 from hrlens.schemas import PRIMARY_KEYS, TYPED_TABLES
 from hrlens.sources import exports
 from hrlens.sources.tables import HRTables, new_work_folder, save_tables, table_path, write_snapshot
@@ -309,11 +321,10 @@ def stream_employee_changes_upsert(spark: SparkSession, folder: str, work: str |
     work = work or new_work_folder(spark, "employee_changes_stream")
     query = feeds.employee_changes_upsert(
         HRTables(spark, folder).employees,
-        folder,
+        feeds.table_pattern(folder, "employee_changes"),
         f"{work}/checkpoint",
         f"{work}/state",
         f"{work}/employees",
-        file_glob="employee_changes.parquet",
     )
     feeds.run_to_end(query)
     return feeds.read_latest(spark, f"{work}/employees")
@@ -323,17 +334,41 @@ def stream_exit_counts_by_month(spark: SparkSession, folder: str, work: str | No
     """Maintains the monthly exit counts from exit records as a stream; returns the newest counts."""
     work = work or new_work_folder(spark, "exit_counts_stream")
     queries = feeds.exit_counts_by_month(
-        spark, folder, f"{work}/checkpoint", f"{work}/counts", file_glob="attrition_data.parquet"
+        spark, feeds.table_pattern(folder, "attrition_data"), f"{work}/checkpoint", f"{work}/counts"
     )
     feeds.run_to_end(queries)
     return feeds.read_exit_counts(spark, f"{work}/counts")
 
 
+def manager_change_attrition(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return timing.manager_change_attrition(hr.employees, hr.employee_changes, as_of)
+
+
+def review_to_exit_lag(spark: SparkSession, folder: str) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return timing.review_to_exit_lag(hr.employees, hr.performance_reviews)
+
+
+def salary_band_compliance(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return pay_ranges.salary_band_compliance(hr.employees, hr.salaries, hr.pay_ranges, as_of)
+
+
 # Spreadsheet exports.
 
 
-def _ingest(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return exports.ingest_export(HRTables(spark, folder).hr_exports, table)
+def _ingest(spark: SparkSession, folder: str, table: str, target: str | None = None) -> DataFrame:
+    """Loads one table's exports: valid rows are appended to the staging table, invalid records
+    to the quarantine table, and the rows staged by this run are returned.
+
+    `target` is the folder of both tables, a fresh one unless given. Each run writes one folder
+    of its own in either table.
+    """
+    target, run = target or new_work_folder(spark, "exports"), f"run={uuid.uuid4().hex}"
+    records = HRTables(spark, folder).hr_exports
+    write_snapshot(exports.export_rejects(records.where(F.col("export_name") == table)), f"{target}/quarantine/{table}/{run}")
+    return write_snapshot(exports.ingest_export(records, table), f"{target}/staging/{table}/{run}")
 
 
 def ingest_departments_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +392,9 @@ def ingest_attrition_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.export_rejects(HRTables(spark, folder).hr_exports)
+    """Writes the rejected records of all exports to a quarantine table and returns them."""
+    rejects = exports.export_rejects(HRTables(spark, folder).hr_exports)
+    return write_snapshot(rejects, new_work_folder(spark, "quarantine"))
 
 
 def upsert_employees_from_exports(spark: SparkSession, folder: str) -> DataFrame:

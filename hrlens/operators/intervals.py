@@ -84,20 +84,6 @@ def _nearest_other(queries: DataFrame, table: DataFrame, keys: list[str]) -> Dat
     return found.where(F.col("_other").isNotNull())
 
 
-def _pairwise(rows: DataFrame) -> DataFrame:
-    """Overlapping partners by comparing the rows of each group directly: for small groups."""
-    other = rows.select(
-        F.col("_id").alias("_o_id"), F.col("_g").alias("_o_g"), F.col("_lo").alias("_o_lo"), F.col("_hi").alias("_o_hi")
-    )
-    meets = (
-        (F.col("_g") == F.col("_o_g"))
-        & (F.col("_id") != F.col("_o_id"))
-        & (F.col("_lo") < F.col("_o_hi"))
-        & (F.col("_o_lo") < F.col("_hi"))
-    )
-    return rows.join(other, meets).select("_row", F.col("_o_id").alias("_other"))
-
-
 def _dyadic(base: DataFrame) -> DataFrame:
     """Overlapping partners through dyadic day blocks: for groups of any size."""
     proper = base.where(F.col("_lo") < F.col("_hi"))
@@ -131,20 +117,14 @@ def _dyadic(base: DataFrame) -> DataFrame:
     )
 
 
-def smallest_overlapping(
-    rows: DataFrame, group: str, row_id: str, start: str, end: str, pairwise_limit: int = 64
-) -> DataFrame:
+def smallest_overlapping(rows: DataFrame, group: str, row_id: str, start: str, end: str) -> DataFrame:
     """Rows that overlap another row of their group, with the smallest such other id.
 
     `rows` needs non-NULL group and start. Rows sharing an id never count as
-    each other's partner. Groups of at most `pairwise_limit` rows compare
-    their rows directly; larger groups go through the dyadic blocks, so no
-    group ever costs more than pairwise_limit² comparisons. Every end is
-    capped at one day after the latest start, which keeps every overlap (all
-    starts lie before the cap) and keeps open intervals short. The size of
-    the largest group is computed first (one small aggregate), and the block
-    path is planned only when some group needs it. Returns (row_id, group,
-    other_id) once per distinct (row_id, group).
+    each other's partner. Every end is capped at one day after the latest start,
+    which keeps every overlap (all starts lie before the cap) and keeps open
+    intervals short. Returns (row_id, group, other_id) once per distinct
+    (row_id, group).
     """
     lo = day_number(F.col(start))
     cap = rows.select(F.max(lo) + F.lit(1)).scalar()
@@ -152,17 +132,9 @@ def smallest_overlapping(
     base = rows.select(
         F.col(row_id).alias("_id"), F.col(group).alias("_g"), lo.alias("_lo"), hi.alias("_hi")
     ).withColumn("_row", F.struct("_id", "_g"))
-    sizes = base.groupBy(F.col("_g").alias("_size_g")).agg(F.count(F.lit(1)).alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
-    if largest <= pairwise_limit:
-        partners = _pairwise(base)
-    else:
-        sized = base.join(sizes, F.col("_g") == F.col("_size_g")).drop("_size_g")
-        small = sized.where(F.col("_size") <= pairwise_limit).drop("_size")
-        large = sized.where(F.col("_size") > pairwise_limit).drop("_size")
-        partners = _pairwise(small).unionByName(_dyadic(large))
     return (
-        partners.groupBy("_row")
+        _dyadic(base)
+        .groupBy("_row")
         .agg(F.min("_other").alias("other_id"))
         .select(F.col("_row._id").alias(row_id), F.col("_row._g").alias(group), "other_id")
     )

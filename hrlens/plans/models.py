@@ -32,12 +32,16 @@ def employed_at(employees: DataFrame, on) -> DataFrame:
     )
 
 
-def _indicators(columns: list[str]) -> list:
-    """Index and one-hot encode categorical columns, dropping one level of each."""
+def _indicators(columns: list[str], unseen: str) -> list:
+    """Index and one-hot encode categorical columns, dropping the last level of each.
+
+    unseen="keep" adds a level for values first met when scoring; that one is then dropped, and
+    the others are redundant beside an intercept. unseen="error" leaves no redundant indicator.
+    """
     stages = []
     for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_vec", dropLast=True, handleInvalid="keep"))
+        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid=unseen, stringOrderType="alphabetAsc"))
+        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_vec", dropLast=True, handleInvalid=unseen))
     return stages
 
 
@@ -68,7 +72,7 @@ def adjusted_pay_gap(salaries: DataFrame, employees: DataFrame, as_of) -> DataFr
     )
     assemble = VectorAssembler(inputCols=["female", "job_level_vec", "department_vec", "years"], outputCol="features")
     fit = LinearRegression(featuresCol="features", labelCol="log_pay", solver="normal", regParam=0.0)
-    model = Pipeline(stages=[*_indicators(["job_level", "department"]), assemble, fit]).fit(people)
+    model = Pipeline(stages=[*_indicators(["job_level", "department"], "error"), assemble, fit]).fit(people)
     female = float(model.stages[-1].coefficients[0])
     means = people.agg(
         F.count(F.lit(1)).alias("people"),
@@ -157,17 +161,21 @@ def train_leaving_model(
 def leaving_pipeline(reg_param: float = 0.01) -> Pipeline:
     assemble = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "job_level_vec", "department_vec"], outputCol="features")
     learner = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=200)
-    return Pipeline(stages=[*_indicators(["job_level", "department"]), assemble, learner])
+    return Pipeline(stages=[*_indicators(["job_level", "department"], "keep"), assemble, learner])
 
 
 def score_leaving(model: PipelineModel, employees: DataFrame, salaries: DataFrame, reviews: DataFrame, as_of) -> DataFrame:
     """Leaving probability within a year for each active employee hired by as_of."""
-    active = employees.where(F.col("termination_date").isNull())
-    rows = _leaving_features(active, salaries, reviews, as_of)
-    scored = model.transform(rows)
+    scored = model.transform(scoring_rows(employees, salaries, reviews, as_of))
     return scored.select("employee_id", vector_to_array("probability")[1].alias("probability"))
 
 
+def scoring_rows(employees: DataFrame, salaries: DataFrame, reviews: DataFrame, as_of) -> DataFrame:
+    """Features of active employees at as_of. Team features count leavers too, so they are built
+    from all employees, as in training."""
+    return _leaving_features(employees, salaries, reviews, as_of).where(F.col("termination_date").isNull())
+
+
 def training_rows(employees: DataFrame, salaries: DataFrame, reviews: DataFrame, as_of) -> DataFrame:
     """The point-in-time training set of train_leaving_model, with its label."""
     start = years_before(as_of, 1)

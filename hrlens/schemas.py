@@ -106,6 +106,15 @@ HR_EXPORTS = _schema(
     ("record", StringType()),
 )
 
+PAY_RANGES = _schema(
+    ("pay_range_id", LongType()),
+    ("job_level", StringType()),
+    ("department_id", LongType()),
+    ("minimum_amount", DecimalType(10, 2)),
+    ("midpoint_amount", DecimalType(10, 2)),
+    ("maximum_amount", DecimalType(10, 2)),
+)
+
 # The five typed tables of the HR database, parents first.
 TYPED_TABLES: dict[str, StructType] = {
     "departments": DEPARTMENTS,
@@ -119,6 +128,7 @@ SCHEMAS: dict[str, StructType] = {
     **TYPED_TABLES,
     "employee_changes": EMPLOYEE_CHANGES,
     "hr_exports": HR_EXPORTS,
+    "pay_ranges": PAY_RANGES,
 }
 
 # Primary key of each table.

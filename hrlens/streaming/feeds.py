@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from hrlens.operators.changes import ATTRIBUTE_COLUMNS, attribute_events, dedupe_change_feed, overlay, set_column
 from hrlens.schemas import ATTRITION_DATA, EMPLOYEE_CHANGES
+from hrlens.sources.tables import table_path
 
 
 def snapshot_path(table: str, batch_id: int) -> str:
@@ -34,21 +34,19 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _read_snapshot(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.parquet(snapshot_path(table, batch_id))
-    except AnalysisException:
-        return None
+    """A batch's snapshot; None before the first batch. A missing one fails the batch: going on
+    from nothing would lose all earlier events."""
+    return spark.read.parquet(snapshot_path(table, batch_id)) if batch_id >= 0 else None
 
 
-def _file_stream(reader, max_files_per_trigger: int | None, file_glob: str | None):
-    """A file stream reader; `file_glob` picks the files of one table inside a shared folder."""
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader
+def table_pattern(folder: str, name: str) -> str:
+    """A table's path as a pattern. File streams take no path of a single file, but they take a
+    pattern, and it matches a table of one file as well as a folder of part files."""
+    return f"{table_path(folder, name)[:-1]}[t]"
+
+
+def _file_stream(reader, max_files_per_trigger: int | None):
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
 
 def _run(query: StreamingQuery) -> None:
@@ -65,7 +63,6 @@ def employee_changes_upsert(
     employees_table: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Upsert the change feed into the employees table, one micro-batch at a time.
 
@@ -77,7 +74,7 @@ def employee_changes_upsert(
     merged state laid over them.
     """
     spark = employees.sparkSession
-    reader = _file_stream(spark.readStream.schema(EMPLOYEE_CHANGES), max_files_per_trigger, file_glob)
+    reader = _file_stream(spark.readStream.schema(EMPLOYEE_CHANGES), max_files_per_trigger)
     feed = reader.parquet(changes_folder)
     order_of_event = F.struct(F.col("event.changed_at"), F.col("event.change_id"))
 
@@ -110,7 +107,6 @@ def exit_counts_by_month(
     counts_table: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> list[StreamingQuery]:
     """Running exit records and leavers per (exit month, reason), from exit records as a stream.
 
@@ -120,7 +116,7 @@ def exit_counts_by_month(
     counts per batch; `read_exit_counts` joins the newest two. A record that
     arrives late for an old month updates that month's counts.
     """
-    reader = _file_stream(spark.readStream.schema(ATTRITION_DATA), max_files_per_trigger, file_glob)
+    reader = _file_stream(spark.readStream.schema(ATTRITION_DATA), max_files_per_trigger)
     records = reader.parquet(attrition_folder).select(
         F.trunc("termination_date", "month").alias("exit_month"), "termination_reason", "attrition_id", "employee_id"
     )

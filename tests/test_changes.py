@@ -103,7 +103,7 @@ def test_stream_upsert_resumes_and_matches_batch(spark, small, tmp_path):
 def test_stream_exit_counts(spark, small):
     work = new_work_folder(spark, "exit-counts-test")
     queries = feeds.exit_counts_by_month(
-        spark, small, f"{work}/checkpoint", f"{work}/counts", file_glob="attrition_data.parquet")
+        spark, feeds.table_pattern(small, "attrition_data"), f"{work}/checkpoint", f"{work}/counts")
     feeds.run_to_end(queries)
     streamed = feeds.read_exit_counts(spark, f"{work}/counts")
     exits = read_table(spark, small, "attrition_data")

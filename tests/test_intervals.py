@@ -44,6 +44,5 @@ def test_matches_pairwise_comparison(spark):
     rows.append((1001, 4, dt.date(9999, 12, 30), None))
     df = spark.createDataFrame(rows, "rid bigint, grp bigint, s date, e date")
     expected = _brute_force(rows)
-    for limit in (0, 64, 10_000):
-        found = smallest_overlapping(df, "grp", "rid", "s", "e", pairwise_limit=limit).collect()
-        assert {(r.rid, r.grp): r.other_id for r in found} == expected, f"pairwise_limit={limit}"
+    found = smallest_overlapping(df, "grp", "rid", "s", "e").collect()
+    assert {(r.rid, r.grp): r.other_id for r in found} == expected
