@@ -40,12 +40,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     The mix takes a number of words from each document. A document goes on once for each time
     that this covers it, and once more with a chance equal to what is left over; the chance is
-    drawn from its id, so reruns agree.
+    drawn from its id, so reruns agree. Rows that share an id go on equally often.
     """
-    mixed = mixing.mix(docs.withColumn("size", mixing.word_count()))
+    sizes = stored(docs.select("doc_id", "source", mixing.word_count().alias("size")), "document-sizes")
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     times = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + chance).cast("int")
-    return mixed.withColumn("time", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+    wanted = mixing.mix(sizes).groupBy(F.col("doc_id").alias("wanted")).agg(F.max(times).alias("times")).where("times > 0")
+    chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")))  # texts move once
+    return chosen.withColumn("time", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
