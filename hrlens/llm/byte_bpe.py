@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries a worker remembers of words, of pieces and of token pairs, twice over.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Pieces of up to so many bytes share their prefixes; longer ones get a table of their own.
 SHORT = 64
 
