@@ -161,12 +161,22 @@ class Codec:
         return b"".join(map(self.by_id.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+_latest: list[Codec] = []
+
+
+def _codec(ranks: dict[bytes, int]) -> Codec:
+    """The codec of a worker process, kept from task to task with all that it remembers."""
+    if not _latest or _latest[0].ranks is not ranks:
+        _latest[:] = [Codec(ranks)]
+    return _latest[0]
+
+
 def _apply(spark: SparkSession, ranks: dict[bytes, int], column: Column, method: str) -> Column:
     shared = spark.sparkContext.broadcast(ranks)  # as large as the vocabulary file
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
+        codec = _codec(shared.value)
         for batch in batches:
             yield pa.array((_one(codec, method, x.as_buffer()) for x in batch), pa.binary())
 
