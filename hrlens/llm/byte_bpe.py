@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Entries a worker remembers of words, of pieces and of token pairs, twice over.
-REMEMBERED = 150_000
-#: Pieces of up to so many bytes share their prefixes; longer ones get a table of their own.
+#: Entries a worker remembers of pieces, of prefixes and of token pairs, twice over.
+REMEMBERED = 75_000
+#: Pieces of up to so many bytes share their prefixes and are remembered; longer ones get a table
+#: of their own each time.
 SHORT = 64
+#: Texts handed back at a time: token ids take more room than the text.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -35,7 +38,8 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """A dictionary that computes missing values. Once full, it forgets those not used lately."""
+    """A dictionary that computes missing values. Once full, it forgets those not used lately.
+    Values of keys longer than SHORT are never kept, so its size has a bound in bytes, too."""
 
     def __init__(self, compute, limit: int = REMEMBERED):
         super().__init__()
@@ -45,6 +49,8 @@ class Remembered(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
+            if len(key) > SHORT:
+                return value
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -82,10 +88,10 @@ class PrefixTable:
                 break
 
     def _last_token(self, end: int) -> bytes:
-        data, last, ranks, survives = self.data, self.last, self.codec.ranks, self.codec.survives
+        data, last, packed, survives = self.data, self.last, self.codec.packed, self.codec.survives
         for start in range(max(0, end - self.codec.longest), end):
             token = data[start:end]
-            if token in ranks and (not start or survives[last[start], token]):
+            if token in packed and (not start or survives[packed[last[start]] + packed[token]]):
                 return token
         raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
 
@@ -106,13 +112,15 @@ class Codec:
         self.by_id = {rank: token for token, rank in ranks.items()}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
-        #: White space that a cut before a single space would tear apart.
-        self.torn = regex.compile(r"\s \s|\s \Z").search
-        self.survives = Remembered(lambda pair: self._merged(pair[0] + pair[1]) == [*pair])
-        #: The last token of every prefix met, shared by all pieces that begin alike.
-        self.last = Remembered(self._last_token)
+        #: Whether two tokens, packed, stay as they are when their bytes are encoded together.
+        self.survives = Remembered(self._survives)
+        #: The packed encoding of every prefix met, shared by all pieces that begin alike.
+        self.prefix_ids = Remembered(self._prefix_ids)
         self.piece_ids = Remembered(self._piece_ids)
-        self.word_ids = Remembered(lambda word: b"".join(map(self.piece_ids.__getitem__, self.pieces(" " + word))))
+
+    def _survives(self, pair: bytes) -> bool:
+        tokens = [self.by_id[int.from_bytes(half, "little")] for half in (pair[:4], pair[4:])]
+        return self._merged(b"".join(tokens)) == tokens
 
     def _merged(self, data: bytes) -> list[bytes]:
         """The encoding by repeated merging, for the few bytes of a pair of tokens."""
@@ -131,54 +139,40 @@ class Codec:
 
     def _piece_ids(self, piece: str) -> bytes:
         data = piece.encode()
-        if len(data) > SHORT:
-            tokens = PrefixTable(self, data).tokens()
-        else:
-            tokens = []
-            while data:
-                tokens.append(self.last[data])
-                data = data[: -len(tokens[-1])]
-            tokens.reverse()
-        return b"".join([self.packed[t] for t in tokens])
-
-    def _last_token(self, prefix: bytes) -> bytes:
-        if prefix in self.ranks:
-            return prefix
+        if len(data) <= SHORT:
+            return self._prefix_ids(data)
+        return b"".join([self.packed[token] for token in PrefixTable(self, data).tokens()])
+
+    def _prefix_ids(self, prefix: bytes) -> bytes:
+        """The encoding of a shorter prefix and one last token, which must survive beside it."""
+        packed = self.packed
+        if prefix in packed:
+            return packed[prefix]
         for start in range(1, len(prefix)):
             token = prefix[start:]
-            if token in self.ranks and self.survives[self.last[prefix[:start]], token]:
-                return token
+            if token in packed:
+                before = self.prefix_ids[prefix[:start]]
+                if self.survives[before[-4:] + packed[token]]:
+                    return before + packed[token]
         raise ValueError(f"byte {prefix[-1]} is not in the vocabulary")
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if self.torn(text):
-            return b"".join(map(self.piece_ids.__getitem__, self.pieces(text)))
-        first, *words = text.split(" ")
-        return b"".join([*map(self.piece_ids.__getitem__, self.pieces(first)), *map(self.word_ids.__getitem__, words)])
+        return b"".join(map(self.piece_ids.__getitem__, self.pieces(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.by_id.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_latest: list[Codec] = []
-
-
-def _codec(ranks: dict[bytes, int]) -> Codec:
-    """The codec of a worker process, kept from task to task with all that it remembers."""
-    if not _latest or _latest[0].ranks is not ranks:
-        _latest[:] = [Codec(ranks)]
-    return _latest[0]
-
-
 def _apply(spark: SparkSession, ranks: dict[bytes, int], column: Column, method: str) -> Column:
     shared = spark.sparkContext.broadcast(ranks)  # as large as the vocabulary file
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(shared.value)
+        codec = Codec(shared.value)
         for batch in batches:
-            yield pa.array((_one(codec, method, x.as_buffer()) for x in batch), pa.binary())
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                yield pa.array([_one(codec, method, x.as_buffer()) for x in batch.slice(start, ROWS_AT_ONCE)], pa.binary())
 
     return run(column)
 
