@@ -151,7 +151,6 @@ def _drop_lines(documents: DataFrame, tables: dict[int, bytes], n_shards: int, t
     def drop(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = {shard: pickle.loads(table) for shard, table in shared.value.items()}
         for batch in batches:
-            texts, dropped = [], []
             for start in range(0, len(batch), 500):
                 split = [(x.as_py() or b"").split(b"\n") for x in batch.slice(start, 500)]
                 keys = line_keys([line for lines in split for line in lines])
@@ -160,12 +159,12 @@ def _drop_lines(documents: DataFrame, tables: dict[int, bytes], n_shards: int, t
                 for shard, table in loaded.items():
                     own = np.flatnonzero(shard_of == shard)
                     found[own] = table.count(keys[own]) > 0
-                ends = [*accumulate(map(len, split))]
-                for lines, end in zip(split, ends):
+                texts, dropped = [], []
+                for lines, end in zip(split, accumulate(map(len, split))):
                     gone = found[end - len(lines) : end]
                     dropped.append(int(gone.sum()))
                     texts.append(b"\n".join([line for line, out in zip(lines, gone) if not out] if dropped[-1] else lines))
-            yield pa.StructArray.from_arrays([pa.array(texts, pa.binary()), pa.array(dropped, pa.int64())], ["text", "n"])
+                yield pa.StructArray.from_arrays([pa.array(texts, pa.binary()), pa.array(dropped, pa.int64())], ["text", "n"])
 
     result = "lines kept"  # a column that is dropped again
     return (
