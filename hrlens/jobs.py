@@ -251,9 +251,12 @@ def _check_tables(hr: HRTables, names) -> dict[str, DataFrame]:
     return {name: getattr(hr, name) for name in names}
 
 
-def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
-    hr = HRTables(spark, folder)
-    return quality.check_primary_keys(_check_tables(hr, PRIMARY_KEYS))
+def check_primary_keys(spark: SparkSession, folder: str, gate: bool = False) -> DataFrame:
+    """Repeated and NULL keys. As a `gate` of a load, raises DataQualityError if there are any."""
+    found = quality.check_primary_keys(_check_tables(HRTables(spark, folder), PRIMARY_KEYS))
+    if gate:
+        quality.require_empty(found, "The check of primary keys")
+    return found
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,9 +369,10 @@ def _ingest(spark: SparkSession, folder: str, table: str, target: str | None = N
     of its own in either table.
     """
     target, run = target or new_work_folder(spark, "exports"), f"run={uuid.uuid4().hex}"
-    records = HRTables(spark, folder).hr_exports
-    write_snapshot(exports.export_rejects(records.where(F.col("export_name") == table)), f"{target}/quarantine/{table}/{run}")
-    return write_snapshot(exports.ingest_export(records, table), f"{target}/staging/{table}/{run}")
+    parsed = exports.parse_export(HRTables(spark, folder).hr_exports, table)
+    parsed = write_snapshot(parsed, new_work_folder(spark, "parsed_exports"))
+    write_snapshot(exports.rejected_rows(parsed), f"{target}/quarantine/{table}/{run}")
+    return write_snapshot(exports.valid_rows(parsed, table), f"{target}/staging/{table}/{run}")
 
 
 def ingest_departments_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,11 +421,8 @@ def merge_exports_into_tables(spark: SparkSession, folder: str) -> DataFrame:
     for table, key in ((t, PRIMARY_KEYS[t]) for t in TYPED_TABLES):
         current = getattr(hr, table)
         parsed = write_snapshot(exports.parse_export(hr.hr_exports, table), f"{work}/_parsed/{table}")
-        rejects.append(parsed.where(F.col("reason").isNotNull()).select(*exports.REJECT_COLUMNS))
-        valid = parsed.where(F.col("reason").isNull()).select(
-            *exports.SOURCE_COLUMNS, *[f.name for f in TYPED_TABLES[table].fields]
-        )
-        winners = write_snapshot(exports.latest_per_key(valid, key), f"{work}/_winners/{table}")
+        rejects.append(exports.rejected_rows(parsed))
+        winners = write_snapshot(exports.latest_per_key(exports.valid_rows(parsed, table), key), f"{work}/_winners/{table}")
         write_snapshot(exports.upsert(current, winners, key), table_path(work, table))
         counts.append(exports.merge_counts(current, winners, key, table))
     write_snapshot(reduce(DataFrame.unionByName, rejects), f"{work}/export_rejects")

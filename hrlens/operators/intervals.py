@@ -17,10 +17,13 @@ overlaps the other exactly when the start of one lies inside the other, so:
   blocks; the row's start looks up the one block per level that holds it.
 
 Both are aggregations and equi-joins on (group, level, block), so the work is
-about (rows x levels) and a hot group is reduced map-side. An empty or
-inverted interval (end <= start) can only overlap non-empty rows; those few
-rows are matched by a join on the group with the interval test. Small groups,
-the usual case, skip the blocks and compare their few rows directly.
+about (rows x levels) and a hot group is reduced map-side.
+
+An empty or inverted interval (end <= start) can only overlap a non-empty one,
+which must start before its end and end after its start. Both conditions hold in
+exactly one pair of blocks: one of start days, one of end days counted
+backwards. Groups that have such intervals are looked up by these pairs, which
+costs (rows x levels x levels) for them and compares no two rows.
 """
 
 from __future__ import annotations
@@ -64,6 +67,25 @@ def _blocks_of_point(p: Column) -> Column:
     )
 
 
+def _blocks_below(n: Column) -> Column:
+    """Blocks that together hold the days 0 to n - 1: one for each bit set in n."""
+    return F.filter(
+        F.array(
+            *[F.when(F.shiftright(n, k) % 2 == 1, F.struct(F.lit(k).alias("level"), (F.shiftright(n, k) - 1).alias("block")))
+              for k in range(LEVELS + 1)]
+        ),
+        lambda b: b.isNotNull(),
+    )
+
+
+def _pairs(starts: Column, ends: Column) -> Column:
+    """Every block of starts with every block of ends, each pair as one (level, block)."""
+    both = lambda a, b: F.struct(
+        (a["level"] * (LEVELS + 1) + b["level"]).alias("level"), (a["block"] * (2 << LEVELS) + b["block"]).alias("block")
+    )
+    return F.flatten(F.transform(starts, lambda a: F.transform(ends, lambda b: both(a, b))))
+
+
 def _two_smallest(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: the smallest id and the smallest id above it."""
     first = entries.groupBy(*keys).agg(F.min("_id").alias("_m1"))
@@ -99,21 +121,15 @@ def _dyadic(base: DataFrame) -> DataFrame:
     starts_inside = _nearest_other(spans, _two_smallest(points, keys), keys)
     spans_around = _nearest_other(points, _two_smallest(spans, keys), keys)
 
-    odd = base.where(F.col("_lo") >= F.col("_hi")).select(
-        F.col("_row").alias("_odd_row"), F.col("_id").alias("_odd_id"), F.col("_g").alias("_odd_g"),
-        F.col("_lo").alias("_odd_lo"), F.col("_hi").alias("_odd_hi"),
-    )
-    meets = (
-        (F.col("_odd_g") == F.col("_g"))
-        & (F.col("_odd_id") != F.col("_id"))
-        & (F.col("_odd_lo") < F.col("_hi"))
-        & (F.col("_lo") < F.col("_odd_hi"))
-    )
-    odd_pairs = odd.join(proper, meets)
+    backwards = lambda day: F.lit(1 << LEVELS) - day
+    odd = base.where(F.col("_lo") >= F.col("_hi"))
+    beside_odd = proper.join(odd.select("_g"), "_g", "left_semi")
+    around = cells(beside_odd, _pairs(_blocks_of_point(F.col("_lo")), _blocks_of_point(backwards(F.col("_hi")))))
+    within = cells(odd, _pairs(_blocks_below(F.col("_hi")), _blocks_below(backwards(F.col("_lo")))))
     return (
         starts_inside.unionByName(spans_around)
-        .unionByName(odd_pairs.select(F.col("_odd_row").alias("_row"), F.col("_id").alias("_other")))
-        .unionByName(odd_pairs.select("_row", F.col("_odd_id").alias("_other")))
+        .unionByName(_nearest_other(within, _two_smallest(around, keys), keys))
+        .unionByName(_nearest_other(around, _two_smallest(within, keys), keys))
     )
 
 

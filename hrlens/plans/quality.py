@@ -238,12 +238,11 @@ def data_quality_summary(
     Only (check, table) pairs with at least one violation appear.
     """
     fk_child = F.create_map(*[x for name, spec in FOREIGN_KEYS.items() for x in (F.lit(name), F.lit(spec[0]))])
-    domains = check_domains(tables)
+    domains = check_domains(tables).groupBy("table_name", "severity").agg(F.count(F.lit(1)).alias("violations"))
     parts = [
         violation_counts("primary_key", check_primary_keys(tables), F.col("table_name")),
         violation_counts("foreign_key", check_foreign_keys(tables), fk_child[F.col("fk_name")]),
-        violation_counts("domain_error", domains.where(F.col("severity") == "error"), F.col("table_name")),
-        violation_counts("domain_warning", domains.where(F.col("severity") == "warning"), F.col("table_name")),
+        domains.select(F.concat(F.lit("domain_"), "severity").alias("check_name"), "table_name", "violations"),
         violation_counts("manager_cycle", manager_cycles, F.lit("employees")),
         violation_counts("salary_interval", check_salary_intervals(tables["salaries"]), F.lit("salaries")),
         violation_counts(
