@@ -24,6 +24,8 @@ which must start before its end and end after its start. Both conditions hold in
 exactly one pair of blocks: one of start days, one of end days counted
 backwards. Groups that have such intervals are looked up by these pairs, which
 costs (rows x levels x levels) for them and compares no two rows.
+
+Groups without any overlap are found first, from neighbouring rows, and left out.
 """
 
 from __future__ import annotations
@@ -32,56 +34,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from hrlens.operators.neighbours import with_neighbour
+from hrlens.sources.tables import new_work_folder, write_snapshot
+
 # Days are counted from 0001-01-01 (1970-01-01 is day 719162); an open end sits after 9999-12-31.
 EPOCH_DAY = 719_162
 OPEN_END = 3_652_100
-LEVELS = 22  # 2^22 days cover every calendar date
 
 
 def day_number(c: Column) -> Column:
     return F.unix_date(c).cast(LongType()) + F.lit(EPOCH_DAY)
 
 
-def _blocks_of_interval(lo: Column, hi: Column) -> Column:
-    """Canonical dyadic blocks of [lo, hi): array of (level, block), at most two per level."""
-    parts = []
-    for k in range(LEVELS + 1):
-        size, parent = 1 << k, 1 << (k + 1)
-        first = F.call_function("div", lo + F.lit(size - 1), F.lit(size))
-        last = F.call_function("div", hi, F.lit(size)) - F.lit(1)
-        first_up = F.call_function("div", lo + F.lit(parent - 1), F.lit(parent))
-        last_up = F.call_function("div", hi, F.lit(parent)) - F.lit(1)
-        covered = first_up <= last_up
-        take_first = F.when(covered, first < first_up * 2).otherwise(first <= last)
-        take_last = F.when(covered, last > last_up * 2 + 1).otherwise(last > first)
-        parts.append(F.when(take_first, F.struct(F.lit(k).alias("level"), first.alias("block"))))
-        parts.append(F.when(take_last, F.struct(F.lit(k).alias("level"), last.alias("block"))))
-    return F.filter(F.array(*parts), lambda b: b.isNotNull())
-
-
-def _blocks_of_point(p: Column) -> Column:
+def _at_levels(levels: int, blocks) -> Column:
+    """The non-NULL blocks among those that `blocks` gives for each level."""
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), lambda k: F.array(*blocks(k))))
+    return F.filter(every, lambda b: b.isNotNull())
+
+
+def _block(level: Column, number: Column) -> Column:
+    return F.struct(level.alias("level"), number.alias("block"))
+
+
+def _shifted(day: Column, level: Column) -> Column:
+    return F.call_function("shiftright", day, level)
+
+
+def _blocks_of_interval(lo: Column, hi: Column, levels: int) -> Column:
+    """Canonical dyadic blocks of [lo, hi): at most two per level, those without their sibling."""
+
+    def blocks(k: Column) -> list[Column]:
+        first, after = _shifted(lo - 1, k) + 1, _shifted(hi, k)  # whole blocks inside
+        return [
+            F.when((first < after) & (first % 2 == 1), _block(k, first)),
+            F.when((first < after) & (after % 2 == 1), _block(k, after - 1)),
+        ]
+
+    return _at_levels(levels, blocks)
+
+
+def _blocks_of_point(p: Column, levels: int) -> Column:
     """The block holding day p at every level."""
-    return F.array(
-        *[F.struct(F.lit(k).alias("level"), F.call_function("div", p, F.lit(1 << k)).alias("block"))
-          for k in range(LEVELS + 1)]
-    )
+    return _at_levels(levels, lambda k: [_block(k, _shifted(p, k))])
 
 
-def _blocks_below(n: Column) -> Column:
+def _blocks_below(n: Column, levels: int) -> Column:
     """Blocks that together hold the days 0 to n - 1: one for each bit set in n."""
-    return F.filter(
-        F.array(
-            *[F.when(F.shiftright(n, k) % 2 == 1, F.struct(F.lit(k).alias("level"), (F.shiftright(n, k) - 1).alias("block")))
-              for k in range(LEVELS + 1)]
-        ),
-        lambda b: b.isNotNull(),
-    )
+    return _at_levels(levels, lambda k: [F.when(_shifted(n, k) % 2 == 1, _block(k, _shifted(n, k) - 1))])
 
 
 def _pairs(starts: Column, ends: Column) -> Column:
     """Every block of starts with every block of ends, each pair as one (level, block)."""
     both = lambda a, b: F.struct(
-        (a["level"] * (LEVELS + 1) + b["level"]).alias("level"), (a["block"] * (2 << LEVELS) + b["block"]).alias("block")
+        (a["level"] * 32 + b["level"]).alias("level"), (a["block"] * (1 << 32) + b["block"]).alias("block")
     )
     return F.flatten(F.transform(starts, lambda a: F.transform(ends, lambda b: both(a, b))))
 
@@ -106,8 +111,8 @@ def _nearest_other(queries: DataFrame, table: DataFrame, keys: list[str]) -> Dat
     return found.where(F.col("_other").isNotNull())
 
 
-def _dyadic(base: DataFrame) -> DataFrame:
-    """Overlapping partners through dyadic day blocks: for groups of any size."""
+def _dyadic(base: DataFrame, levels: int) -> DataFrame:
+    """Overlapping partners through dyadic day blocks. Days are numbered from 0 to 2^levels - 1."""
     proper = base.where(F.col("_lo") < F.col("_hi"))
     keys = ["_g", "_level", "_block"]
 
@@ -116,16 +121,16 @@ def _dyadic(base: DataFrame) -> DataFrame:
             "_row", "_id", "_g", F.col("_b.level").alias("_level"), F.col("_b.block").alias("_block")
         )
 
-    points = cells(proper, _blocks_of_point(F.col("_lo")))
-    spans = cells(proper, _blocks_of_interval(F.col("_lo"), F.col("_hi")))
+    points = cells(proper, _blocks_of_point(F.col("_lo"), levels))
+    spans = cells(proper, _blocks_of_interval(F.col("_lo"), F.col("_hi"), levels))
     starts_inside = _nearest_other(spans, _two_smallest(points, keys), keys)
     spans_around = _nearest_other(points, _two_smallest(spans, keys), keys)
 
-    backwards = lambda day: F.lit(1 << LEVELS) - day
+    backwards = lambda day: F.lit(1 << levels) - day
     odd = base.where(F.col("_lo") >= F.col("_hi"))
     beside_odd = proper.join(odd.select("_g"), "_g", "left_semi")
-    around = cells(beside_odd, _pairs(_blocks_of_point(F.col("_lo")), _blocks_of_point(backwards(F.col("_hi")))))
-    within = cells(odd, _pairs(_blocks_below(F.col("_hi")), _blocks_below(backwards(F.col("_lo")))))
+    around = cells(beside_odd, _pairs(_blocks_of_point(F.col("_lo"), levels), _blocks_of_point(backwards(F.col("_hi")), levels)))
+    within = cells(odd, _pairs(_blocks_below(F.col("_hi"), levels), _blocks_below(backwards(F.col("_lo")), levels)))
     return (
         starts_inside.unionByName(spans_around)
         .unionByName(_nearest_other(within, _two_smallest(around, keys), keys))
@@ -133,6 +138,16 @@ def _dyadic(base: DataFrame) -> DataFrame:
     )
 
 
+def _with_overlaps(base: DataFrame) -> DataFrame:
+    """The rows of groups in which intervals overlap, or end before they start.
+
+    If any two non-empty intervals of a group overlap, so do two that are neighbours by start.
+    """
+    beside = with_neighbour(base, "_g", F.call_function("div", "_lo", F.lit(366)), ["_lo", "_id"], ["_hi"], "_before")
+    overlapping = beside.where((F.col("_lo") >= F.col("_hi")) | (F.col("_lo") < F.col("_before._hi")))
+    return base.join(overlapping.select("_g"), "_g", "left_semi")
+
+
 def smallest_overlapping(rows: DataFrame, group: str, row_id: str, start: str, end: str) -> DataFrame:
     """Rows that overlap another row of their group, with the smallest such other id.
 
@@ -148,8 +163,12 @@ def smallest_overlapping(rows: DataFrame, group: str, row_id: str, start: str, e
     base = rows.select(
         F.col(row_id).alias("_id"), F.col(group).alias("_g"), lo.alias("_lo"), hi.alias("_hi")
     ).withColumn("_row", F.struct("_id", "_g"))
+    found = write_snapshot(_with_overlaps(base), new_work_folder(rows.sparkSession, "overlapping_intervals"))
+    first, last = found.agg(F.min(F.least("_lo", "_hi")), F.max(F.greatest("_lo", "_hi"))).first()
+    first, last = first or 0, last or 0
+    found = found.withColumns({"_lo": F.col("_lo") - first, "_hi": F.col("_hi") - first})
     return (
-        _dyadic(base)
+        _dyadic(found, (last - first).bit_length())
         .groupBy("_row")
         .agg(F.min("_other").alias("other_id"))
         .select(F.col("_row._id").alias(row_id), F.col("_row._g").alias(group), "other_id")
