@@ -23,9 +23,10 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes lines that ten or more documents have, such as licences and menus. Documents of
-    which nothing is left go."""
-    kept = line_dedup.drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Removes lines that ten or more different texts have, such as licences and menus, from all
+    but one of them. Documents of which nothing is left go. Copies of a text stay for the next
+    stage, which keeps one."""
+    kept = line_dedup.drop_shared_lines(docs, keep_one=True).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.where("n_dropped < n_lines").select(*docs.columns)
 
 

@@ -30,6 +30,7 @@ SHARD_KEYS = 250_000  # about so many in a shard
 GROUP_KEYS = 8_000_000  # at most about so many broadcast at once, 12 bytes each
 BITS_PER_KEY = 2  # of a level of the hash
 KEY = "a bigint, b bigint"
+WHOLE = "hash of the whole text"  # a column that is dropped again
 
 
 def line_keys(lines: list[bytes]) -> np.ndarray:
@@ -84,12 +85,14 @@ class PerfectHash:
 
 
 class LineTable:
-    """One shard: a perfect hash, and each key's fingerprint and count at its number."""
+    """One shard: a perfect hash, and each key's fingerprint and count at its number. If one text
+    keeps each line, also the hash of that text."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, counts: np.ndarray):
+    def __init__(self, a: np.ndarray, b: np.ndarray, counts: np.ndarray, keepers: np.ndarray | None = None):
         self.hash = PerfectHash(a)
         order = np.argsort(self.hash.numbers(a))
         self.fingerprints, self.counts = b[order], counts[order].astype(np.int32)
+        self.keepers = None if keepers is None else keepers[order]
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         """Documents of each key; 0 for those not in the shard."""
@@ -97,9 +100,17 @@ class LineTable:
         known = (numbers >= 0) & (self.fingerprints[numbers] == keys[:, 1])
         return np.where(known, self.counts[numbers], 0)
 
+    def leaving(self, keys: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+        """Whether each key's line leaves its text, whose hash stands at the same place."""
+        shared = self.count(keys) > 0
+        return shared if self.keepers is None else shared & (self.keepers[self.hash.numbers(keys[:, 0])] != wholes)
 
-def count_lines(documents: DataFrame, least: int, text: str = "text") -> DataFrame:
-    """The hashes of keys that at least so many rows hold, and their number of rows."""
+
+def count_lines(documents: DataFrame, least: int, text: str = "text", keep_one: bool = False) -> DataFrame:
+    """The hashes of keys that at least so many rows hold, and their number of rows.
+
+    With keep_one, equal texts count once, and keeper is the smallest WHOLE of a key's rows.
+    """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,31 +118,46 @@ def count_lines(documents: DataFrame, least: int, text: str = "text") -> DataFra
                 texts = batch.column(0).slice(start, 500)
                 own = [np.unique(line_keys((x.as_py() or b"").split(b"\n")), axis=0) for x in texts]
                 keys = np.concatenate(own).view(np.int64)
-                keys = keys[keys.any(axis=1)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[:, 1])], ["a", "b"])
+                some = keys.any(axis=1)
+                columns = {"a": keys[some, 0], "b": keys[some, 1]}
+                if keep_one:
+                    columns["whole"] = np.repeat(batch.column(1).slice(start, 500).to_numpy(), [len(x) for x in own])[some]
+                yield pa.RecordBatch.from_pydict(columns)
 
-    keys = documents.select(F.col(text).cast("binary")).mapInArrow(distinct, KEY)
-    return keys.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    body, counts = F.col(text).cast("binary"), [F.count(F.lit(1)).alias("n")]
+    if keep_one:
+        keys = documents.select(body, WHOLE).mapInArrow(distinct, f"{KEY}, whole bigint").distinct()
+        counts.append(F.min("whole").alias("keeper"))
+    else:
+        keys = documents.select(body).mapInArrow(distinct, KEY)
+    return keys.groupBy("a", "b").agg(*counts).where(F.col("n") >= least)
 
 
 def build_shards(counted: DataFrame, n_shards: int) -> DataFrame:
     """A pickled LineTable for each shard of the counted keys."""
+    columns = counted.columns
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
-        table = LineTable(*(frame[k].to_numpy().astype(np.uint64) for k in ("a", "b", "n")))
+        table = LineTable(*(frame[k].to_numpy().astype(np.uint64) for k in columns))
         return pd.DataFrame({"shard": [int(frame["shard"].iloc[0])], "table": [pickle.dumps(table)], "keys": [len(frame)]})
 
     sharded = counted.withColumn("shard", F.pmod("a", F.lit(n_shards)))
     return sharded.groupBy("shard").applyInPandas(build, "shard bigint, table binary, keys bigint")
 
 
-def drop_shared_lines(documents: DataFrame, least: int = 10, text: str = "text") -> DataFrame:
+def drop_shared_lines(documents: DataFrame, least: int = 10, text: str = "text", keep_one: bool = False) -> DataFrame:
     """Remove every line whose key is in at least `least` documents; the rest stay, joined by \\n.
 
+    With keep_one, equal texts count as one document, and one of the texts that share a line
+    keeps it. It is the same one for all lines that the same texts share, so one of many near
+    copies stays whole.
+
     Adds n_lines (before) and n_dropped. Columns already so named are replaced. `documents` is
     read twice.
     """
-    counted = stored(count_lines(documents, least, text), "shared-lines")
+    if keep_one:  # hashed before any pass changes the text
+        documents = documents.withColumn(WHOLE, F.xxhash64(F.coalesce(text, F.lit(""))))
+    counted = stored(count_lines(documents, least, text, keep_one), "shared-lines")
     n_shards = max(1, -(-counted.count() // SHARD_KEYS))
     shards = stored(build_shards(counted, n_shards), "line-shards")
     out = documents.withColumns({"n_lines": F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long"), "n_dropped": F.lit(0).cast("long")})
@@ -141,24 +167,25 @@ def drop_shared_lines(documents: DataFrame, least: int = 10, text: str = "text")
             out = stored(out, "line-pass")
         rows = shards.where(F.pmod("shard", F.lit(groups)) == group).collect()
         out = _drop_lines(out, {row.shard: bytes(row.table) for row in rows}, n_shards, text)
-    return out
+    return out.drop(WHOLE)
 
 
 def _drop_lines(documents: DataFrame, tables: dict[int, bytes], n_shards: int, text: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tables)
 
     @F.arrow_udf("struct<text:binary,n:long>")
-    def drop(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def drop(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         loaded = {shard: pickle.loads(table) for shard, table in shared.value.items()}
-        for batch in batches:
+        for batch, hashes in batches:
             for start in range(0, len(batch), 500):
                 split = [(x.as_py() or b"").split(b"\n") for x in batch.slice(start, 500)]
                 keys = line_keys([line for lines in split for line in lines])
                 found = np.zeros(len(keys), bool)
+                wholes = np.repeat(hashes.slice(start, 500).to_numpy().view(np.uint64), [*map(len, split)])
                 shard_of = np.mod(keys[:, 0].view(np.int64), n_shards)
                 for shard, table in loaded.items():
                     own = np.flatnonzero(shard_of == shard)
-                    found[own] = table.count(keys[own]) > 0
+                    found[own] = table.leaving(keys[own], wholes[own])
                 texts, dropped = [], []
                 for lines, end in zip(split, accumulate(map(len, split))):
                     gone = found[end - len(lines) : end]
@@ -167,8 +194,9 @@ def _drop_lines(documents: DataFrame, tables: dict[int, bytes], n_shards: int, t
                 yield pa.StructArray.from_arrays([pa.array(texts, pa.binary()), pa.array(dropped, pa.int64())], ["text", "n"])
 
     result = "lines kept"  # a column that is dropped again
+    whole = F.col(WHOLE) if WHOLE in documents.columns else F.lit(0).cast("long")
     return (
-        documents.withColumn(result, drop(F.col(text).cast("binary")))
+        documents.withColumn(result, drop(F.col(text).cast("binary"), whole))
         .withColumns({text: F.col(result)["text"].cast("string"), "n_dropped": F.col("n_dropped") + F.col(result)["n"]})
         .drop(result)
     )

@@ -166,6 +166,24 @@ def test_lines_go_in_several_passes(spark, documents, monkeypatch):
     assert line_dedup.drop_shared_lines(documents, least=2).orderBy("doc_id").collect() == once
 
 
+def test_one_of_many_copies_keeps_its_lines(spark, monkeypatch):
+    """Twelve exact copies, twelve near copies and twelve texts with the same licence, in one pass and in several."""
+    exact = ["first line\nsecond line"] * 12
+    near = [f"third line\nedit {i}\nfourth line" for i in range(12)]
+    licensed = [f"own text {i}\nall rights reserved" for i in range(12)]
+    df = spark.createDataFrame([*enumerate(exact + near + licensed)], "doc_id bigint, text string")
+    for size in (line_dedup.SHARD_KEYS, 1):
+        monkeypatch.setattr(line_dedup, "SHARD_KEYS", size)
+        monkeypatch.setattr(line_dedup, "GROUP_KEYS", 2 * size)
+        found = line_dedup.drop_shared_lines(df, keep_one=True).orderBy("doc_id")
+        assert found.columns == ["doc_id", "text", "n_lines", "n_dropped"]
+        kept = [row.text for row in found.collect()]
+        assert kept[:12] == exact
+        assert sum(a == b for a, b in zip(kept[12:24], near)) == 1
+        assert sum(a == b for a, b in zip(kept[24:], licensed)) == 1
+        assert all(f"own text {i}" in text for i, text in enumerate(kept[24:]))
+
+
 def test_the_perfect_hash_numbers_its_keys():
     keys = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
     assert sorted(line_dedup.PerfectHash(keys).numbers(keys)) == [*range(5000)]
@@ -269,3 +287,15 @@ def test_the_pipeline_keeps_good_texts_and_one_copy(spark, tmp_path, texts):
     assert found and all(row.decodes for row in found)
     copies = {i for i, text in enumerate(texts) if text in texts[:i]}
     assert not copies & {row.doc_id for row in found}
+
+
+def test_the_pipeline_keeps_one_of_many_copies(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(2, 7)))
+    text = lambda: "\n".join(" ".join(word() for _ in range(30)) for _ in range(4))
+    copied, others = text(), [text() for _ in range(30)]
+    rows = [(i, x, "en", "s", len(x)) for i, x in enumerate([copied] * 15 + others)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    assert sorted(row.text for row in docs.collect()) == sorted([copied, *others])
