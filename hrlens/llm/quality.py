@@ -2,7 +2,8 @@
 
 Every rule votes for or against a text or abstains. No text is labelled: expectation-maximisation
 finds how often each rule votes rightly from how the rules agree, and each text is kept or not
-by the probability that follows from all its votes. One failed rule alone does not reject a text.
+by the probability that follows from all its votes. One failed rule alone rejects a text only if
+few texts fail that rule alone.
 
 Null and empty texts have no words. They fail the base rules.
 """
@@ -23,9 +24,10 @@ STEPS = 10
 #: What is assumed before any text is seen: a bad text breaks each rule with some probability.
 #: The assumption weighs as much as so many votes.
 START_BAD, START_SHARE, START_VOTES = 0.3, 0.8, 100.0
-#: No rule is believed to reject a larger share of the good texts.
-MOST_WRONG = 0.005
-
+#: A rule is believed to reject so many of the good texts, unless it alone rejects more than
+#: MOST_ALONE of all texts. Junk of one kind is rarer than that, so such a rule is wrong on good
+#: texts, and how often is learned.
+MOST_WRONG, MOST_ALONE = 0.005, 0.1
 
 
 def _let(value: Column, body) -> Column:
@@ -74,7 +76,8 @@ def add_text_measures(df: DataFrame, text: str = "text") -> DataFrame:
 
     n_words, word_chars (code points in words), n_symbols (of `#*$%&|<>`), n_dup_lines (lines
     with a word, equal to an earlier line), n_repeat_words (words in windows of eight words
-    found twice or more), n_marks (exclamation marks), shouted (no lower-case letter).
+    found twice or more), n_marks (exclamation marks), shouted (upper-case letters only; null
+    without letters that have a case, as in Arabic, Hindi or Korean).
     """
     body = F.coalesce(F.col(text), F.lit(""))
     spaced = reduce(lambda found, space: F.replace(found, F.lit(space), F.lit(" ")), "\t\n\x0b\x0c\r", body)
@@ -91,7 +94,7 @@ def add_text_measures(df: DataFrame, text: str = "text") -> DataFrame:
                 "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
                 "n_repeat_words": _repeated_words(words).cast("long"),
                 "n_marks": count("!").cast("long"),
-                "shouted": F.upper(body) == body,
+                "shouted": F.when(F.upper(body) != body, False).when(F.lower(body) != body, True),
             }
         )
         .drop(WORDS)
@@ -115,7 +118,7 @@ def rule_votes() -> dict[str, Column]:
         "symbols": by_share(F.col("n_symbols"), words, 0.1, 0.3),
         "repeated_words": long_enough(by_share(F.col("n_repeat_words"), words, 0.1, 0.3), 16),
         "repeated_lines": by_share(F.col("n_dup_lines"), words, 0.01, 0.1),
-        "shouting": long_enough(F.when(F.col("shouted"), 0).otherwise(1), 5),
+        "shouting": long_enough(F.when(F.col("shouted"), 0).when(~F.col("shouted"), 1), 5),
         "exclamations": by_share(F.col("n_marks"), words, 0.05, 0.3),
         "word_length": F.when(chars.between(3 * words, 10 * words), 1).when(~chars.between(2 * words, 20 * words), 0),
         "length": F.when(words >= 50, 1).when(words < MIN_WORDS, 0),
@@ -128,6 +131,13 @@ def _weights(model: dict[str, tuple[float, float]], rule: str) -> tuple[float, f
     return log(good / (1 - bad)), log((1 - good) / bad)
 
 
+def _wrong_on_good(counted: list, names: list[str], rule: str) -> float:
+    """The largest share of the good texts that a rule is believed to reject."""
+    cast = sum(row["count"] for row in counted if row[rule] is not None)
+    alone = sum(row["count"] for row in counted if [k for k in names if row[k] == 0] == [rule])
+    return alone / cast if alone > MOST_ALONE * (cast + START_VOTES) else MOST_WRONG
+
+
 def fit(measured: DataFrame, steps: int = STEPS) -> tuple[dict[str, tuple[float, float]], float]:
     """How often each rule accepts good texts and rejects bad ones, and the share of good texts.
 
@@ -137,7 +147,8 @@ def fit(measured: DataFrame, steps: int = STEPS) -> tuple[dict[str, tuple[float,
     """
     names = [*rule_votes()]
     counted = measured.select(*(vote.alias(k) for k, vote in rule_votes().items())).groupBy(*names).count().collect()
-    model, prior = {k: (1 - MOST_WRONG, START_BAD) for k in names}, START_SHARE
+    wrong = {k: _wrong_on_good(counted, names, k) for k in names}
+    model, prior = {k: (1 - wrong[k], START_BAD) for k in names}, START_SHARE
     for _ in range(steps):
         weights = {k: _weights(model, k) for k in names}
         good, bad = [], []
@@ -151,7 +162,7 @@ def fit(measured: DataFrame, steps: int = STEPS) -> tuple[dict[str, tuple[float,
             right = sum(n for n, voted in cast if voted)
             return (right + start * START_VOTES) / (sum(n for n, _ in cast) + START_VOTES)
 
-        model = {k: (max(share(1 - MOST_WRONG, good, k, 1), 1 - MOST_WRONG), share(START_BAD, bad, k, 0)) for k in names}
+        model = {k: (max(share(1 - wrong[k], good, k, 1), 1 - wrong[k]), share(START_BAD, bad, k, 0)) for k in names}
         prior = (sum(good) + START_SHARE * START_VOTES) / (sum(good) + sum(bad) + START_VOTES)
     return model, prior
 

@@ -226,6 +226,19 @@ def test_rules_together_reject_junk_only(spark):
     assert kept == {*range(300)}
 
 
+@pytest.mark.parametrize("odd", ["{} ###", "{}!!", "upper", "कखगघ"])
+def test_a_rule_that_many_good_texts_break_rejects_none(spark, odd):
+    """A third of the good texts are full of symbols or marks, in capitals, or in a script without them."""
+    draw = random.Random(4)
+    word = lambda letters="abcdefghij": "".join(draw.choices(letters, k=draw.randint(2, 7)))
+    change = {"upper": str.upper, "कखगघ": lambda _: word("कखगघ")}.get(odd, odd.format)
+    good = [" ".join(change(word()) if i % 3 == 0 else word() for _ in range(120)) for i in range(300)]
+    junk = [" ".join(f"{word().upper()}!!###" for _ in range(120)) for _ in range(30)]
+    df = spark.createDataFrame([*enumerate(good + junk)], "doc_id bigint, text string")
+    kept = {row.doc_id for row in quality.judge(quality.add_text_measures(df)).where("kept").collect()}
+    assert kept == {*range(300)}
+
+
 def test_sources_come_near_their_targets(spark):
     sizes = {"a": 100, "b": 3000, "c": 500, None: 900}
     rows = [(i, source, 40 + i % 50) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
