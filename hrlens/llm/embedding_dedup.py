@@ -3,7 +3,8 @@
 A filter is a direction, and it takes the vectors whose cosine with it exceeds a threshold. Two
 similar vectors are likely to pass a filter together. The directions come from a product code:
 each is one random codeword for the first half of the dimensions beside one for the second. A
-vector's filters are then found from two short lists of scores instead of all directions.
+vector's filters are then found from two short lists of scores instead of all directions. Directions
+of one code resemble each other, so a pair can miss them all; several independent codes are used.
 Vectors that share a filter are compared exactly, in double precision.
 
 Vectors that are null, zero or hold null or non-finite components link with nothing.
@@ -24,24 +25,35 @@ from hrlens.llm.storage import stored
 
 THRESHOLD = 0.9
 CODEWORDS = 256  # for each half of the dimensions
+DIRECTIONS = CODEWORDS**2  # of one codebook
+BOOKS = 5
 #: Threshold of a filter, in standard deviations of a random vector's cosine with it.
 CAP = 3.3
 SEED = 11
 
 
-def codebook(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The codewords of both halves, so scaled that each pair is a direction of length 1."""
+def codebooks(dimensions: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Independent codebooks, each the codewords of both halves."""
     draw = np.random.default_rng(SEED)
+    return [_codebook(dimensions, draw) for _ in range(BOOKS)]
+
+
+def _codebook(dimensions: int, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The codewords of both halves, so scaled that each pair is a direction of length 1."""
     halves = (draw.normal(size=(CODEWORDS, n)) for n in (dimensions // 2, dimensions - dimensions // 2))
     first, second = (h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-300) / np.sqrt(2) for h in halves)
     return first, second
 
 
-def filters_of(unit: np.ndarray, book: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def filters_of(unit: np.ndarray, books: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The numbers of all filters that a vector of length 1 passes, in order.
 
-    A vector that passes none gets the nearest one.
+    A vector that passes none of a codebook gets the nearest one.
     """
+    return np.concatenate([_passed(unit, book) + k * DIRECTIONS for k, book in enumerate(books)])
+
+
+def _passed(unit: np.ndarray, book: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     half, limit = len(unit) // 2, CAP / np.sqrt(len(unit))
     first, second = book[0] @ unit[:half], book[1] @ unit[half:]
     able = np.flatnonzero(first + second.max() > limit)
@@ -67,7 +79,9 @@ def _with_filters(classes: DataFrame) -> DataFrame:
                 x = np.array(numbers)
                 x /= np.abs(x).max()
                 x /= np.linalg.norm(x)
-                rows.append((x.tobytes(), filters_of(x, books.setdefault(len(x), codebook(len(x)))).tolist()))
+                if len(x) not in books:
+                    books[len(x)] = codebooks(len(x))
+                rows.append((x.tobytes(), filters_of(x, books[len(x)]).tolist()))
             units, filters = zip(*rows) if rows else ((), ())
             arrays = [batch.column("id"), batch.column("copies"), pa.array(units, pa.binary()), pa.array(filters, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "copies", "unit", "filters"])
@@ -78,8 +92,8 @@ def _with_filters(classes: DataFrame) -> DataFrame:
 def _compare(rows: list[tuple], threshold: float) -> Iterator[tuple[int, int, int]]:
     """For a cell's linked vectors: id, copies of the others linked here first, smallest id near.
 
-    Rows are (filter, low, high, part, length, id, copies, unit, filters). A pair that shares
-    several filters counts at the first of them only.
+    Rows are (filter, low, high, part, length, id, copies, unit, earlier filters). A pair that
+    shares several filters counts at the first of them only.
     """
     own, low, high = rows[0][:3]
     parts = np.array([row[3] for row in rows])
@@ -90,12 +104,13 @@ def _compare(rows: list[tuple], threshold: float) -> Iterator[tuple[int, int, in
     if not len(at):
         return
     near = near[np.ix_(at, at)]
-    earlier = [[f for f in rows[i][8] if f < own] for i in at]
-    numbers = {f: k for k, f in enumerate({f for passed in earlier for f in passed})}
-    passed = np.zeros((len(at), len(numbers)), np.float32)
-    for i, some in enumerate(earlier):
-        passed[i, [numbers[f] for f in some]] = 1
-    near &= passed @ passed.T == 0
+    for book in range(own // DIRECTIONS + 1):  # one after the other, so the table stays small
+        earlier = [[f for f in rows[i][8] if f // DIRECTIONS == book] for i in at]
+        numbers = {f: k for k, f in enumerate({f for passed in earlier for f in passed})}
+        passed = np.zeros((len(at), len(numbers)), np.float32)
+        for i, some in enumerate(earlier):
+            passed[i, [numbers[f] for f in some]] = 1
+        near &= passed @ passed.T == 0
     ids, copies = np.array([rows[i][5] for i in at]), np.array([rows[i][6] for i in at])
     label = ids.copy()
     while True:  # each takes the smallest label beside it until none changes
@@ -109,7 +124,8 @@ def _compare(rows: list[tuple], threshold: float) -> Iterator[tuple[int, int, in
 
 def _links(classes: DataFrame, threshold: float) -> DataFrame:
     decoded = stored(_with_filters(classes), "filtered-vectors")
-    rows = decoded.select("*", F.explode("filters").alias("filter"), F.octet_length("unit").alias("length"))
+    rows = decoded.select("*", F.posexplode("filters").alias("place", "filter"), F.octet_length("unit").alias("length"))
+    rows = rows.withColumn("filters", F.slice("filters", 1, F.col("place")))  # the earlier ones
     cell = ["filter", "length", "low", "high"]
     cells = into_cells(rows, ["filter", "length"], "id").repartition(*cell).sortWithinPartitions(*cell)
     columns = ["filter", "low", "high", "part", "length", "id", "copies", "unit", "filters"]

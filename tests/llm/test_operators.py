@@ -148,6 +148,18 @@ def test_similar_embeddings_against_all_pairs(spark):
     assert all(row.n_links == 0 and row.kept for row in found[len(unit) :])
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    draw = np.random.default_rng(7)
+    one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.normal(size=(2, 400, 64)))
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = draw.uniform(0.9001, 0.92, (400, 1))
+    vectors = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * other])
+    df = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>")
+    found = embedding_dedup.link_similar(df).where("vec_id >= 400 AND component_id = vec_id - 400 AND n_links = 1")
+    assert found.count() >= 399
+
+
 def test_shared_lines_go(spark, documents, texts):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(SPACES))
     split = [(text or "").split("\n") for text in texts]
