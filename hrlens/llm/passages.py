@@ -96,7 +96,9 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     """One row for each passage of 50 words or more that another document has too.
 
     Returns the key, start_word, n_words and other, the key of one document that shares the
-    passage's beginning. Passages that overlap or touch in a document are one.
+    passage's beginning. Passages that overlap or touch in a document are one. Its links are the
+    parts it consists of, each with its own start_word, n_words and other. All documents that
+    share a part link to the smallest of them, so links join every two that share one.
     """
     texts = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
     schema = "doc bigint, at bigint, hash bigint"
@@ -104,14 +106,25 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     matched = _shared(suffixes).groupBy("doc").agg(F.collect_set("at").alias("matched"))
     starts = stored(texts.join(matched, "doc").select("doc", "text", "matched").mapInArrow(_starts, schema), "passage-starts")
     in_order = Window.partitionBy("doc").orderBy("at")
-    new = F.col("at") - F.lag("at").over(in_order) > PASSAGE_WORDS
+    parts_in_order = Window.partitionBy("doc").orderBy("start_word")
+    before = lambda column: F.lag(column).over(in_order)
+    new_part = (F.col("at") - before("at") > 1) | (F.col("other") != before("other"))
+    new = F.col("start_word") - F.lag("last").over(parts_in_order) > PASSAGE_WORDS
     return (
         _shared(starts)
         .groupBy("doc", "at")
         .agg(F.min("other").alias("other"))
+        .withColumn("new", F.coalesce(new_part, F.lit(True)).cast("int"))
+        .withColumn("part", F.sum("new").over(in_order))
+        .groupBy("doc", "part")
+        .agg(F.min("at").alias("start_word"), F.max("at").alias("last"), F.min("other").alias("other"))
+        .withColumn("n_words", F.col("last") - F.col("start_word") + PASSAGE_WORDS)
         .withColumn("new", F.coalesce(new, F.lit(True)).cast("int"))
-        .withColumn("passage", F.sum("new").over(in_order))
+        .withColumn("passage", F.sum("new").over(parts_in_order))
         .groupBy("doc", "passage")
-        .agg(F.min("at").alias("start_word"), (F.max("at") - F.min("at") + PASSAGE_WORDS).alias("n_words"), F.min_by("other", "at").alias("other"))
-        .select(F.col("doc").alias(key), "start_word", "n_words", "other")
+        .agg(
+            (F.max("last") - F.min("start_word") + PASSAGE_WORDS).alias("n_words"),
+            F.sort_array(F.collect_list(F.struct("start_word", "n_words", "other"))).alias("links"),
+        )
+        .select(F.col("doc").alias(key), F.col("links")[0]["start_word"].alias("start_word"), "n_words", F.col("links")[0]["other"].alias("other"), "links")
     )

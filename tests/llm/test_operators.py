@@ -215,6 +215,22 @@ def test_shared_passages_against_all_runs(documents, texts):
         assert found[i] == {word for at in shared for word in range(at, at + 50)}
 
 
+def test_touching_passages_keep_all_their_links(spark):
+    """Document 2 has the passage of 0 and, right after it, that of 1 and 3."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    first, second = words("first", 60), words("second", 70)
+    texts = [f"{first} {words('a', 20)}", f"{words('b', 20)} {second}", f"{first} {second}", f"{second} {words('e', 20)}"]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {row.doc_id: row for row in passages.shared_passages(df).collect()}
+    assert (found[2].start_word, found[2].n_words, found[2].other) == (0, 130, 0)
+    assert {i: [tuple(link) for link in row.links] for i, row in found.items()} == {
+        0: [(0, 60, 2)],
+        1: [(20, 70, 3)],
+        2: [(0, 60, 0), (60, 70, 1)],
+        3: [(0, 70, 1)],
+    }
+
+
 def test_text_measures_and_verdicts(documents, texts):
     for row, text in zip(quality.add_text_measures(documents).orderBy("doc_id").collect(), texts, strict=True):
         words = re.findall(f"[^{SPACES}]+", text or "")
