@@ -2,7 +2,8 @@
 
 Each block element is either content or not. The model has the probability of each given that of
 the element around it, and of the tag, names and text that content and other elements have. Both are
-counted on labelled pages. One pass of messages from the leaves to the root and one back give
+counted on labelled pages. Elements directly in the page are counted apart: a bare page has its text
+there, while a block that isn't content seldom holds any. One pass of messages from the leaves to the root and one back give
 every element's marginal probability, so an unmarked paragraph is judged by where it stands.
 
 Null and empty pages, and pages without content, have the empty text.
@@ -29,6 +30,7 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+PAGE = frozenset({"root", "html", "body"})
 NO_TEXT = frozenset("script style noscript template".split())
 #: Elements that end where the next of the same group begins.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -41,6 +43,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parents, self.seen, self.main = [-1], [frozenset({"tag=root"})], [False]
+        self.outer = [True]  # directly in the page
         self.letters, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.run, self.in_link = [("root", 0)], [], False
@@ -76,6 +79,7 @@ class Page(HTMLParser):
         self.parents.append(self.open[-1][1])
         self.seen.append(frozenset((f"tag={tag}", *(f"name={name}" for name in names))))
         self.main.append("data-main" in own or self.main[self.parents[-1]] and "data-not" not in own)
+        self.outer.append(self.open[-1][0] in PAGE)
         self.letters.append(0)
         self.linked.append(0)
         self.open.append((tag, len(self.parents) - 1))
@@ -113,12 +117,12 @@ class TreeModel:
     """Probabilities of content (1) and other elements (0), counted on labelled pages."""
 
     def __init__(self, pages: list[str]):
-        seen, steps = defaultdict(lambda: np.full(2, 0.1)), np.ones((2, 2))
+        seen, steps = defaultdict(lambda: np.full(2, 0.1)), np.ones((3, 2))
         total = np.ones(2)
         for page in map(Page, pages):
             for at in range(1, len(page.parents)):
                 label = int(page.main[at])
-                steps[int(page.main[page.parents[at]]), label] += 1
+                steps[2 if page.outer[at] else int(page.main[page.parents[at]]), label] += 1
                 total[label] += 1
                 for feature in page.features(at):
                     seen[feature][label] += 1
@@ -133,18 +137,20 @@ class TreeModel:
 
     def marginals(self, page: Page) -> list[float]:
         """Each element's probability of being content, by sum-product messages."""
-        (s00, s01), (s10, s11) = self.steps.tolist()
+        inner, (s10, s11), outer = self.steps.tolist()
         below = [self.evidence[page.features(at)] for at in range(len(page.parents))]
         below[0] = 1.0, 0.0  # the page as a whole isn't content
         up = [(1.0, 1.0)] * len(below)
         for at in range(len(below) - 1, 0, -1):  # children come after their parents
             other, content = below[at]
+            s00, s01 = outer if page.outer[at] else inner
             up[at] = s00 * other + s01 * content, s10 * other + s11 * content
             parent = below[page.parents[at]]
             below[page.parents[at]] = _scaled(parent[0] * up[at][0], parent[1] * up[at][1])
         for at in range(1, len(below)):  # from here on with what stands above, too
             parent = below[page.parents[at]]
             other, content = parent[0] / up[at][0], parent[1] / up[at][1]
+            s00, s01 = outer if page.outer[at] else inner
             below[at] = _scaled(below[at][0] * (other * s00 + content * s10), below[at][1] * (other * s01 + content * s11))
         return [content for _, content in below]
 

@@ -309,6 +309,15 @@ def test_page_text_keeps_the_article_only(spark):
     assert found == ["Fish & chips\nOne line and more.\nNext é one.", "", "", ""]
 
 
+def test_page_text_is_found_without_marks(spark):
+    main = "<h1>Old doors</h1><p>An old door is mostly heavier than a new one, and it closes better.</p><p>Oil it.</p><p>Paint keeps the rain out for about ten years.</p>"
+    around = '<html><body><nav><ul><li><a href="/">Home</a></li></ul></nav>{}<footer>&copy; all of us who like doors and windows</footer></body></html>'
+    shapes = [around.format("{}"), around.format("<div><div>{}</div></div>"), around.format("<table><tr><td>{}</td></tr></table>"), "{}", "<div>{}</div>"]
+    df = spark.createDataFrame([(shape.format(main),) for shape in shapes], "html string")
+    found = {row.text for row in html_text.extract_text(df).collect()}
+    assert found == {"Old doors\nAn old door is mostly heavier than a new one, and it closes better.\nOil it.\nPaint keeps the rain out for about ten years."}
+
+
 def test_operators_take_empty_tables(documents):
     none = documents.limit(0)
     assert simhash.group_near_duplicates(none.withColumn("fingerprint", F.lit(0).cast("bigint"))).count() == 0
