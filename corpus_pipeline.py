@@ -31,9 +31,15 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    prints = stored(docs.withColumn(simhash.FINGERPRINT, simhash.fingerprint_column()), "fingerprints")
-    return simhash.group_near_duplicates(prints).where("doc_id <=> component_id").select(*docs.columns)
+    """Keeps one document of each group of near-duplicates: the one with the smallest id, or any
+    if several rows have that id or none has one."""
+    row = "number of the row"  # ids can be null or repeat
+    numbered = docs.withColumns({simhash.FINGERPRINT: simhash.fingerprint_column(), row: F.monotonically_increasing_id()})
+    prints = stored(numbered, "fingerprints")
+    groups = simhash.group_near_duplicates(prints.select("doc_id", row, simhash.FINGERPRINT), key=simhash.FINGERPRINT)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first")[row].alias(row))
+    return prints.join(first, row, "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

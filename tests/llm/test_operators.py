@@ -349,3 +349,11 @@ def test_the_pipeline_keeps_one_of_many_copies(spark):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, "")
     assert sorted(row.text for row in docs.collect()) == sorted([copied, *others])
+
+
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    texts = ["one text " * 9, "another text " * 9, "a third, quite different one " * 9]
+    rows = [(None, texts[0])] * 3 + [(7, texts[1])] * 3 + [(None, texts[2]), (9, texts[2]), (8, texts[2])]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = corpus_pipeline.one_of_each_group(spark, df, "").collect()
+    assert sorted(map(tuple, found), key=lambda row: row[0] or 0) == [(None, texts[0]), (7, texts[1]), (8, texts[2])]
