@@ -20,8 +20,10 @@ from hrlens.llm import (
     mixing,
     passages,
     quality,
+    repeated_text,
     simhash,
     token_count,
+    whitening,
 )
 from hrlens.llm.storage import stored
 from hrlens.sources.tables import table_path
@@ -110,3 +112,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     texts = html_text.extract_text(_read(spark, folder, "pages", "page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's strongest uncorrelated components, one row for each of them."""
+    embeddings = _read(spark, folder, "embeddings", "vec_id", "embedding")
+    model = whitening.fit(embeddings)
+    explained = F.lit(model.explained() if model else []).cast("array<double>")
+    return whitening.whiten(embeddings, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"),
+    )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses because 20 in a row occur earlier, and what stays."""
+    kept = repeated_text.drop_repeats(_read(spark, folder, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
