@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from functools import reduce
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlens.operators import changes, hierarchy, history
+from hrlens.operators import changes, hierarchy, history, keys, versions
 from hrlens.plans import (
     attrition,
     dashboard,
@@ -30,12 +31,15 @@ from hrlens.plans import (
 )
 from hrlens.schemas import PRIMARY_KEYS, TYPED_TABLES
 from hrlens.sources import exports
-from hrlens.sources.tables import HRTables, new_work_folder, save_tables, table_path, write_snapshot
+from hrlens.sources.tables import HRTables, new_work_folder, publish, save_tables, table_path, write_snapshot
 from hrlens.streaming import feeds
 
 REPORTING_DATE = dt.date(2026, 6, 30)
 TREND_START, TREND_END = "2018-01", "2026-12"
 
+# Tables that a load writes beside the five it fills.
+REFUSED_ROWS, EXPORT_REJECTS, LOAD_LOG = "refused_rows", "export_rejects", "load_log"
+
 
 def overall_attrition(spark: SparkSession, folder: str) -> DataFrame:
     return attrition.overall_attrition(HRTables(spark, folder).employees)
@@ -244,6 +248,21 @@ def org_rollup_attrition(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.org_rollup_attrition(HRTables(spark, folder).employees)
 
 
+#: The reports that the nightly run stores.
+CLASSIC_REPORTS = (
+    overall_attrition,
+    attrition_by_department,
+    attrition_by_tenure,
+    attrition_by_manager,
+    gender_pay_gap,
+    flight_risk,
+    intersectionality,
+    exit_analysis,
+    executive_dashboard,
+    retention_recommendations,
+)
+
+
 # Load checks.
 
 
@@ -375,24 +394,24 @@ def _ingest(spark: SparkSession, folder: str, table: str, target: str | None = N
     return write_snapshot(exports.valid_rows(parsed, table), f"{target}/staging/{table}/{run}")
 
 
-def ingest_departments_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "departments")
+def ingest_departments_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "departments", target)
 
 
-def ingest_employees_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "employees")
+def ingest_employees_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "employees", target)
 
 
-def ingest_salaries_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "salaries")
+def ingest_salaries_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "salaries", target)
 
 
-def ingest_reviews_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "performance_reviews")
+def ingest_reviews_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "performance_reviews", target)
 
 
-def ingest_attrition_export(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "attrition_data")
+def ingest_attrition_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "attrition_data", target)
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,12 +420,17 @@ def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return write_snapshot(rejects, new_work_folder(spark, "quarantine"))
 
 
-def upsert_employees_from_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the merged employees table to a fresh folder and returns it."""
+def upsert_employees_from_exports(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Writes the merged employees table to a fresh folder and returns it. With `database`, the
+    table employees there is replaced by it at once."""
     hr = HRTables(spark, folder)
     winners = exports.export_winners(hr.hr_exports, "employees")
     merged = exports.upsert(hr.employees, winners, "employee_id")
-    return write_snapshot(merged, new_work_folder(spark, "employees_merged"))
+    path = new_work_folder(spark, "employees_merged")
+    written = write_snapshot(merged, path)
+    if database:
+        publish(spark, {"employees": path}, database, f"{path}_database")
+    return written
 
 
 def merge_exports_into_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,6 +453,68 @@ def merge_exports_into_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def _load_exports(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Write the five tables after a load that enforces all keys, the refused rows, the rejected
+    records and the log of the load under `work`; return the log."""
+    hr = HRTables(spark, folder)
+    current = _check_tables(hr, TYPED_TABLES)
+    quality.require_empty(quality.check_primary_keys(current), "The check of primary keys")
+    incoming, rejects = {}, []
+    for table in TYPED_TABLES:
+        parsed = write_snapshot(exports.parse_export(hr.hr_exports, table), f"{work}/_parsed/{table}")
+        rejects.append(exports.rejected_rows(parsed))
+        winners = exports.latest_per_key(exports.valid_rows(parsed, table), PRIMARY_KEYS[table])
+        incoming[table] = write_snapshot(winners.select(*current[table].columns), f"{work}/_winners/{table}")
+    parents = {t: write_snapshot(ids, f"{work}/_parents/{t}") for t, ids in keys.acceptable_ids(current, incoming).items()}
+    log, refused = [], []
+    for table, key in ((t, PRIMARY_KEYS[t]) for t in TYPED_TABLES):
+        judged = keys.with_outcome(keys.with_broken_key(incoming[table], table, parents), current[table], key)
+        judged = write_snapshot(judged, f"{work}/_judged/{table}")
+        write_snapshot(exports.upsert(current[table], judged.where("broken_key IS NULL"), key), table_path(work, table))
+        row = [F.lit(table).alias("table_name"), F.col(key).alias("row_id")]
+        log.append(judged.select(*row, "outcome", "broken_key"))
+        refused.append(judged.where("broken_key IS NOT NULL").select(*row, "broken_key", F.to_json(F.struct(*current[table].columns)).alias("row")))
+    write_snapshot(reduce(DataFrame.unionByName, refused), f"{work}/{REFUSED_ROWS}")
+    write_snapshot(reduce(DataFrame.unionByName, rejects), f"{work}/{EXPORT_REJECTS}")
+    return write_snapshot(reduce(DataFrame.unionByName, log), f"{work}/{LOAD_LOG}")
+
+
+def _loaded_paths(work: str) -> dict[str, str]:
+    return {t: table_path(work, t) for t in TYPED_TABLES} | {t: f"{work}/{t}" for t in (REFUSED_ROWS, EXPORT_REJECTS, LOAD_LOG)}
+
+
+def load_exports_enforcing_keys(spark: SparkSession, folder: str, database: str = "hr_loaded") -> DataFrame:
+    """Loads the exports into the five tables of `database`, refusing rows that break a declared key;
+    returns what became of each incoming row.
+
+    The database also gets refused_rows (with the key they break), export_rejects (records that
+    can't be read) and load_log. All tables are written first and then replaced. If a table
+    has a repeated or NULL primary key, DataQualityError is raised and nothing is written.
+    """
+    work = new_work_folder(spark, "loaded_tables")
+    log = _load_exports(spark, folder, work)
+    publish(spark, _loaded_paths(work), database, f"{work}/_database")
+    return log
+
+
+def refresh_hr_reports(spark: SparkSession, folder: str, as_of=REPORTING_DATE, database: str = "hr_reports") -> DataFrame:
+    """The nightly run: loads the exports as `load_exports_enforcing_keys` does, stores the ten classic
+    reports on the loaded tables in `database`, replacing those of the last run, and returns how
+    many rows of each are new or gone."""
+    work = new_work_folder(spark, "refreshed_reports")
+    _load_exports(spark, folder, work)
+    paths, changes_found = _loaded_paths(work), []
+    for report in CLASSIC_REPORTS:
+        dated = {"as_of": as_of} if "as_of" in signature(report).parameters else {}
+        name = report.__name__
+        paths[name] = f"{work}/reports/{name}"
+        after = write_snapshot(report(spark, work, **dated), paths[name])
+        changed = versions.count_changes(report(spark, folder, **dated), after)
+        changes_found.append(changed.select(F.lit(name).alias("report_name"), "*"))
+    publish(spark, paths, database, f"{work}/_database")
+    return write_snapshot(reduce(DataFrame.unionByName, changes_found), f"{work}/report_changes")
+
+
 def assign_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     hr = HRTables(spark, folder)
     parts = []

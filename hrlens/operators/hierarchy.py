@@ -1,15 +1,12 @@
-"""Walks up the manager hierarchy.
+"""The manager hierarchy: depth, heads, loops and totals of reporting lines, and full chains.
 
 The walk from an employee follows manager_id to that manager's row, then on
 upwards. It stops at a NULL manager_id, at an id with no employee row, or just
 before revisiting someone, so it always ends, even on a loop of manager links.
 
-All walks advance together, one level per step: the rows still walking are
-joined to the manager links on their current position. Each level is
-checkpointed to the shared checkpoint folder, so the plan stays one join deep
-and a lost executor recomputes one level at most. The number of steps is the
-longest walk (the depth of the hierarchy plus any loop), and rows leave the
-frontier as soon as their walk ends.
+Only the full chain of managers needs the walk itself. There all walks advance together, one level
+per step, and each level is checkpointed to the shared checkpoint folder. Everything else
+comes from `operators.lines`, whose steps double.
 """
 
 from __future__ import annotations
@@ -19,12 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from hrlens.functions.numeric import pct
-from hrlens.operators.grouping import count_where
+from hrlens.operators.lines import line_ends, loops, totals_behind
 from hrlens.sources.tables import ensure_checkpoint_dir
 
-ROOT, REVISIT = "root", "revisit"
-
-
 def manager_links(employees: DataFrame) -> DataFrame:
     """One row per employee id: its manager when that manager has an employee row, else NULL.
 
@@ -41,13 +35,7 @@ def manager_links(employees: DataFrame) -> DataFrame:
 
 
 def upward_walks(employees: DataFrame) -> DataFrame:
-    """Each employee's walk: the ids reached after them, nearest first, and how it ended.
-
-    Columns: employee_id, chain (array<bigint>), ended ('root' when the last
-    manager_id was NULL or unknown, 'revisit' when the next step would revisit
-    someone), returned (the step would have returned to the employee: they sit
-    on a loop).
-    """
+    """Each employee's walk: columns employee_id and chain, the ids reached after them, nearest first."""
     spark = employees.sparkSession
     ensure_checkpoint_dir(spark)
     links = manager_links(employees).checkpoint()
@@ -61,17 +49,9 @@ def upward_walks(employees: DataFrame) -> DataFrame:
     limit = links.count() + 1
     for _ in range(limit):
         nxt = F.col("next_id")
-        ends_root = nxt.isNull()
-        returns = nxt == F.col("employee_id")
-        revisits = returns | F.array_contains(F.col("chain"), nxt)
-        done = frontier.where(ends_root | revisits).select(
-            "employee_id",
-            "chain",
-            F.when(ends_root, ROOT).otherwise(REVISIT).alias("ended"),
-            F.coalesce(returns, F.lit(False)).alias("returned"),
-        )
-        finished.append(done)
-        moving = frontier.where(~(ends_root | revisits))
+        ends = nxt.isNull() | (nxt == F.col("employee_id")) | F.array_contains(F.col("chain"), nxt)
+        finished.append(frontier.where(ends).select("employee_id", "chain"))
+        moving = frontier.where(~ends)
         frontier = (
             moving.join(step, moving["next_id"] == step["_at"])
             .select("employee_id", F.col("_next").alias("next_id"), F.concat("chain", F.array("next_id")).alias("chain"))
@@ -92,46 +72,57 @@ def management_chain(employees: DataFrame) -> DataFrame:
     )
 
 
+def _links(employees: DataFrame) -> DataFrame:
+    return manager_links(employees).select(F.col("employee_id").alias("id"), F.col("next_id").alias("next"))
+
+
 def org_depth(employees: DataFrame) -> DataFrame:
     """Hops from each employee to the top of their reporting line, and who heads it.
 
     NULL for employees on or below a loop of manager links.
     """
-    walks = upward_walks(employees)
-    at_root = F.col("ended") == ROOT
-    return walks.select(
-        "employee_id",
-        F.when(at_root, F.size("chain")).cast(IntegerType()).alias("depth"),
-        F.when(at_root, F.coalesce(F.try_element_at("chain", F.lit(-1)), F.col("employee_id"))).alias("root_id"),
+    return line_ends(_links(employees)).select(
+        F.col("id").alias("employee_id"), F.col("steps").cast(IntegerType()).alias("depth"), F.col("end").alias("root_id")
     )
 
 
+def _loops(links: DataFrame) -> DataFrame:
+    endless = line_ends(links).where("end IS NULL").select("id")
+    return loops(links.join(endless, "id"))
+
+
 def manager_cycles(employees: DataFrame) -> DataFrame:
     """Employees on a loop of manager links, with the loop's length and smallest id."""
-    walks = upward_walks(employees).where(F.col("returned"))
-    return walks.select(
-        "employee_id",
-        (F.size("chain") + 1).cast(LongType()).alias("cycle_length"),
-        F.least(F.col("employee_id"), F.array_min("chain")).alias("cycle_id"),
+    return _loops(_links(employees)).select(
+        F.col("id").alias("employee_id"), F.col("length").alias("cycle_length"), F.col("loop").alias("cycle_id")
     )
 
 
 def org_rollup_attrition(employees: DataFrame) -> DataFrame:
     """Headcount and attrition of everyone below each manager, at every level.
 
-    The walks are exploded into (manager, person below) pairs and counted per
-    manager with a partial aggregation, so the top of a large organisation is
-    summed map-side.
+    Each person's numbers are handed up the line in steps that double. Everyone on a loop has
+    the others on it below them, and all who report to those.
     """
-    status = employees.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
-        F.bool_or(F.col("termination_date").isNull()).alias("_active")
+    status = employees.where(F.col("employee_id").isNotNull()).groupBy(F.col("employee_id").alias("id")).agg(
+        F.bool_or(F.col("termination_date").isNull()).cast(LongType()).alias("active")
+    )
+    links = _links(employees).checkpoint()
+    on_loop = _loops(links).select("id", "loop").checkpoint()
+    trees = links.join(on_loop, "id", "left").join(status, "id").select(
+        "id", F.when(F.col("loop").isNull(), F.col("next")).alias("next"), F.lit(1).cast(LongType()).alias("people"), "active"
     )
+    totals = totals_behind(trees, ["people", "active"]).join(on_loop, "id", "left")
+    rounds = totals.where("loop IS NOT NULL").groupBy("loop").agg(F.sum("people").alias("_people"), F.sum("active").alias("_active"))
     below = (
-        upward_walks(employees)
-        .select("employee_id", F.explode("chain").alias("above_id"))
-        .join(status, "employee_id")
-        .groupBy(F.col("above_id").alias("employee_id"))
-        .agg(F.count(F.lit(1)).alias("people_below"), count_where(F.col("_active")).alias("active_below"))
+        totals.join(rounds, "loop", "left")
+        .join(status.withColumnRenamed("active", "_self"), "id")
+        .select(
+            F.col("id").alias("employee_id"),
+            (F.coalesce("_people", "people") - 1).alias("people_below"),
+            (F.coalesce("_active", "active") - F.col("_self")).alias("active_below"),
+        )
+        .where("people_below > 0")
         .withColumn("leavers_below", F.col("people_below") - F.col("active_below"))
     )
     direct = (

@@ -104,3 +104,18 @@ def write_snapshot(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame to a new folder and return it read back, which also cuts its lineage."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def publish(spark: SparkSession, paths: dict[str, str], database: str, location: str | None = None) -> None:
+    """Let each table of a namespace show the Parquet files at its path, and make the namespace current.
+
+    The files are complete before this, so readers see a table's old rows or its new ones, never a
+    mixture, and queries that already run keep the files they started with.
+    """
+    use_database(spark, database, location)
+    for name, path in paths.items():
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path, "parquet")
