@@ -13,8 +13,9 @@ import uuid
 from functools import reduce
 from inspect import signature
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hrlens.operators import changes, hierarchy, history, keys, versions
 from hrlens.plans import (
@@ -27,12 +28,13 @@ from hrlens.plans import (
     quality,
     recommendations,
     risk,
+    service,
     timing,
 )
 from hrlens.schemas import PRIMARY_KEYS, TYPED_TABLES
-from hrlens.sources import exports
+from hrlens.sources import csv_files, exports
 from hrlens.sources.tables import HRTables, new_work_folder, publish, save_tables, table_path, write_snapshot
-from hrlens.streaming import feeds
+from hrlens.streaming import feeds, headcount
 
 REPORTING_DATE = dt.date(2026, 6, 30)
 TREND_START, TREND_END = "2018-01", "2026-12"
@@ -362,6 +364,17 @@ def stream_exit_counts_by_month(spark: SparkSession, folder: str, work: str | No
     return feeds.read_exit_counts(spark, f"{work}/counts")
 
 
+def stream_department_headcount(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Drains the change feed as a stream into headcounts per department; returns the newest ones.
+
+    `work` holds the checkpoint and the counts; passing the same folder again goes on from there.
+    """
+    work = work or new_work_folder(spark, "headcount_stream")
+    feed = feeds.table_pattern(folder, "employee_changes")
+    feeds.run_to_end(headcount.department_headcount(HRTables(spark, folder).employees, feed, f"{work}/checkpoint", f"{work}/counts"))
+    return headcount.headcount_report(feeds.read_latest(spark, f"{work}/counts"))
+
+
 def manager_change_attrition(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
     hr = HRTables(spark, folder)
     return timing.manager_change_attrition(hr.employees, hr.employee_changes, as_of)
@@ -377,6 +390,38 @@ def salary_band_compliance(spark: SparkSession, folder: str, as_of=REPORTING_DAT
     return pay_ranges.salary_band_compliance(hr.employees, hr.salaries, hr.pay_ranges, as_of)
 
 
+def retention_curve(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return service.retention_curve(hr.employees, hr.departments, as_of)
+
+
+def hiring_plan(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return service.hiring_plan(hr.employees, hr.departments, as_of)
+
+
+def flight_risk_backtest(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return service.flight_risk_backtest(hr.employees, hr.departments, hr.salaries, hr.performance_reviews, as_of)
+
+
+def clean_pay_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the pay history to `target`, a fresh folder unless given, and returns it."""
+    cleaned = history.clean_pay_history(HRTables(spark, folder).salaries)
+    return write_snapshot(cleaned, target or new_work_folder(spark, "pay_history"))
+
+
+def employee_month_snapshot(
+    spark: SparkSession, folder: str, start: str = TREND_START, end: str = TREND_END, target: str | None = None
+) -> DataFrame:
+    """Writes the snapshot to `target`, a fresh folder unless given, with a subfolder for each month;
+    returns it. Tasks hold ranges of months and people, so a month isn't gathered in one."""
+    hr, path = HRTables(spark, folder), target or new_work_folder(spark, "employee_months")
+    rows = service.employee_month_snapshot(hr.employees, hr.salaries, hr.performance_reviews, start, end)
+    rows.repartitionByRange("month_end", "employee_id").write.mode("overwrite").partitionBy("month_end").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 # Spreadsheet exports.
 
 
@@ -531,6 +576,22 @@ def save_hr_tables(spark: SparkSession, folder: str, database: str = "hr", locat
     return save_tables(spark, {t: getattr(hr, t) for t in TYPED_TABLES}, database, location)
 
 
+def export_tables_as_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Writes the five tables as CSV files under `target`, a fresh folder unless given, reads them back
+    and returns a receipt: rows, NULLs and characters of text in each table's files."""
+    hr, target, receipts = HRTables(spark, folder), target or new_work_folder(spark, "csv"), []
+    for table, schema in TYPED_TABLES.items():
+        csv_files.write_csv(getattr(hr, table), f"{target}/{table}")
+        back = csv_files.read_csv(spark, schema, f"{target}/{table}")
+        texts = [F.coalesce(F.length(f.name), F.lit(0)) for f in schema if isinstance(f.dataType, StringType)]
+        nulls = [F.col(f.name).isNull().cast("long") for f in schema]
+        total = lambda columns: F.coalesce(F.sum(reduce(Column.__add__, columns)), F.lit(0)).cast("long")
+        receipts.append(back.agg(
+            F.count(F.lit(1)).alias("row_count"), total(nulls).alias("null_values"), total(texts).alias("text_characters")
+        ).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, receipts)
+
+
 # Text and models.
 
 

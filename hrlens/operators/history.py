@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from hrlens.functions.attributes import date_lit, job_level, years_before
 from hrlens.functions.numeric import exact_mean
+from hrlens.operators.intervals import longest_runs
 
 
 def salary_as_of(salaries: DataFrame, on) -> DataFrame:
@@ -25,6 +26,17 @@ def salary_as_of(salaries: DataFrame, on) -> DataFrame:
     )
 
 
+def clean_pay_history(salaries: DataFrame) -> DataFrame:
+    """Pay per person without overlaps or repeats: the pay row in force on each day, as runs of days.
+
+    A row that another interrupts has a run before and one after it.
+    """
+    pay = F.struct("effective_date", "salary_id", "salary_amount")
+    return longest_runs(salaries, "employee_id", "effective_date", "end_date", pay).select(
+        "_group.employee_id", F.col("day").alias("valid_from"), F.col("until").alias("valid_to"), "value.salary_id", "value.salary_amount"
+    )
+
+
 def salary_history(salaries: DataFrame, as_of) -> DataFrame:
     """Highest pay with a start in the last two years, in the last year, and ever."""
     amount = F.col("salary_amount")

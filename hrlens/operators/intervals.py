@@ -173,3 +173,33 @@ def smallest_overlapping(rows: DataFrame, group: str, row_id: str, start: str, e
         .agg(F.min("_other").alias("other_id"))
         .select(F.col("_row._id").alias(row_id), F.col("_row._g").alias(group), "other_id")
     )
+
+
+def longest_runs(rows: DataFrame, group: str, start: str, end: str, value: Column) -> DataFrame:
+    """The greatest `value` in force on each day, as runs of days on which it stays the same.
+
+    Rows hold [start, end) and a NULL end is open; 9999-12-31 counts as open, too. The value in force
+    changes only where some row starts or ends. Each row lies under its dyadic blocks, and each such
+    day looks up the blocks that hold it, so no two rows of a group are compared and a block
+    that many rows cover keeps only the greatest. Returns _group (a struct of the group), day,
+    until (the day after the run, NULL if open) and value. Days without a row are in no run.
+    """
+    levels, last = 22, 3_652_058  # the day number of 9999-12-31
+    own = F.struct(F.col(group)).alias("_g")  # a NULL group is one like any other
+    lo, hi = day_number(F.col(start)), F.least(F.coalesce(day_number(F.col(end)), F.lit(last)), F.lit(last))
+    spans = rows.select(own, lo.alias("_lo"), hi.alias("_hi"), value.alias("_value")).where("_lo < _hi")
+    days = spans.select("_g", F.explode(F.array("_lo", "_hi")).alias("_day")).distinct()
+    covering = spans.select("_g", F.explode(_blocks_of_interval(F.col("_lo"), F.col("_hi"), levels)).alias("_b"), "_value")
+    greatest = covering.groupBy("_g", "_b").agg(F.max("_value").alias("_value"))
+    asked = days.select("_g", "_day", F.explode(_blocks_of_point(F.col("_day"), levels)).alias("_b"))
+    in_force = asked.join(greatest, ["_g", "_b"], "left").groupBy("_g", "_day").agg(F.max("_value").alias("_value"))
+
+    spark, year = rows.sparkSession, F.call_function("div", "_day", F.lit(366))
+    changes = with_neighbour(write_snapshot(in_force, new_work_folder(spark, "values_in_force")), "_g", year, ["_day"], ["_value"], "_before")
+    changes = changes.where(~F.col("_value").eqNullSafe(F.col("_before._value"))).select("_g", "_day", "_value")
+    runs = with_neighbour(write_snapshot(changes, new_work_folder(spark, "value_changes")), "_g", year, ["_day"], ["_day"], "_next", following=True)
+    date = lambda day: F.date_from_unix_date((day - EPOCH_DAY).cast("int"))
+    until = F.when(F.col("_next._day") < last, date(F.col("_next._day")))
+    return runs.where("_value IS NOT NULL").select(
+        F.col("_g").alias("_group"), date(F.col("_day")).alias("day"), until.alias("until"), F.col("_value").alias("value")
+    )

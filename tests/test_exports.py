@@ -163,3 +163,15 @@ def test_csv_files_with_bad_records(spark, tmp_path):
     assert rows[1] == (None, None)
     assert rows[3] == ("bad_value", "headcount_budget")
     assert ("field_count", None) in rows.values()
+
+
+def test_csv_files_load_back_without_loss(spark, tmp_path):
+    """Texts made up to hold everything that CSV gives a meaning to."""
+    from hrlens.sources import csv_files
+
+    texts = [None, "", " ", ' a,"b"\\ ', "x\r\ny\rz\n", '"', "\\", 'a\\"b', "null", "\r", "#x", "é🙂\t ", "﻿start", ",,"]
+    rows = [(i or None, text, dt.date(1, 1, 1 + i), i % 2 == 0, Decimal("-0.10")) for i, text in enumerate(texts)] + [(None,) * 5]
+    table = spark.createDataFrame(rows, "a bigint, b string, c date, d boolean, e decimal(10,2)")
+    csv_files.write_csv(table.repartition(3), str(tmp_path / "csv"))
+    back = csv_files.read_csv(spark, table.schema, str(tmp_path / "csv")).collect()
+    assert sorted(map(repr, map(tuple, back))) == sorted(map(repr, rows))

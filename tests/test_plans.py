@@ -15,6 +15,12 @@ RUN_WHEN_CALLED = {
     "stream_exit_counts_by_month",
     "save_hr_tables",
     "merge_exports_into_tables",
+    "load_exports_enforcing_keys",
+    "refresh_hr_reports",
+    "clean_pay_history",
+    "employee_month_snapshot",
+    "export_tables_as_csv",
+    "stream_department_headcount",
     "upsert_employees_from_exports",
     "dedupe_exit_records",
     "apply_employee_changes",
