@@ -16,6 +16,7 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,14 @@ RUN_WORDS = 3  # whose hash selects the bucket
 #: Strings of a bucket that a task compares in memory. Spark compares the windows of larger ones.
 BUCKET_STRINGS = 20_000
 #: Strings that a task remembers in order not to send copies.
-REMEMBERED = 50_000
+REMEMBERED = 150_000
 ROWS_AT_ONCE = 5000
+#: Beginnings of texts that the codec of the strings learns from, and how long they are. The codec
+#: makes strings short while they travel and has no effect on results.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2000, 3000
+CODEC_BYTES = 112_640
 
-PLACE = "unnamed boolean, doc bigint, version bigint, start int"
-PIECE = f"bucket bigint, {PLACE}, n int, words binary"
+PIECE = "bucket int, unnamed boolean, doc bigint, version int, start int, n int, words binary"
 
 
 def _pieces(text: bytes, window: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -43,40 +47,66 @@ def _pieces(text: bytes, window: int) -> Iterator[tuple[int, int, int, bytes]]:
     choices = np.lib.stride_tricks.sliding_window_view(hashes, window - min(RUN_WORDS, window) + 1)
     chosen = choices.argmin(axis=1) + np.arange(len(choices))
     starts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    for start, end, bucket in zip(starts.tolist(), [*starts[1:].tolist(), len(chosen)], hashes[chosen[starts]].view(np.int64).tolist()):
+    for start, end, bucket in zip(starts.tolist(), [*starts[1:].tolist(), len(chosen)], (hashes[chosen[starts]] >> np.uint64(33)).tolist()):
         yield bucket, start, end - start, b" ".join(words[start : end + window - 1])
 
 
-def _cut(documents: DataFrame, window: int) -> DataFrame:
-    """The pieces of all texts. A piece that the same task sent before, from an earlier place,
-    goes without its words: all its windows are repeated."""
+class Codec:
+    """Packs strings of words by what they have in common with a sample. Equal strings stay equal."""
+
+    def __init__(self, learned: bytes):
+        shared = zstandard.ZstdCompressionDict(learned) if learned else None
+        self.pack = zstandard.ZstdCompressor(dict_data=shared, write_dict_id=False).compress
+        self.unpack = zstandard.ZstdDecompressor(dict_data=shared).decompress
+
+
+def _learn_codec(texts: DataFrame, window: int) -> bytes:
+    """What a Codec needs; nothing if the sample has too little to learn from."""
+    sample = texts.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).where("length(text) > 0").limit(SAMPLE_TEXTS).collect()
+    pieces = [words for row in sample for *_, words in _pieces(bytes(row.text), window)]
+    try:
+        return zstandard.train_dictionary(CODEC_BYTES, pieces).as_bytes() if pieces else b""
+    except zstandard.ZstdError:
+        return b""
+
+
+def _cut(documents: DataFrame, window: int, learned: bytes) -> DataFrame:
+    """The pieces of all texts. Those that the same task sent before, from an earlier place, only
+    have repeated windows: they go without words, neighbours as one, spread over all buckets."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[bytes, tuple] = {}
-        rows = []
+        rows, codec = [], Codec(learned)
         for batch in batches:
-            for unnamed, doc, version, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+            for *doc, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+                known, end = None, -1  # where the last run of repeated windows starts and ends
                 for bucket, start, n, words in _pieces(text.as_py() or b"", window):
-                    place = (unnamed, doc, version, start)
+                    place, words = (*doc, start), codec.pack(words)
                     if sent.get(words, place) < place:
-                        words = None
+                        known = start if start > end else known
+                        end = start + n
+                        if start != known:
+                            rows.pop()
+                        rows.append((hash((doc[1], known)) % 2**31, *doc, known, end - known, None))
                     else:
                         if len(sent) >= REMEMBERED:
                             sent.clear()
                         sent[words] = place
-                    rows.append((bucket, *place, n, words))
-                    if len(rows) == ROWS_AT_ONCE:
-                        yield _batch(rows)
-                        rows = []
-        yield _batch(rows)
+                        rows.append((bucket, *place, n, words))
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield from _batches(rows)
+                    rows = []
+        yield from _batches(rows)
 
     return documents.mapInArrow(cut, PIECE)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-    columns = zip(*rows) if rows else [()] * len(types)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "unnamed", "doc", "version", "start", "n", "words"])
+def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+    names = ["bucket", "unnamed", "doc", "version", "start", "n", "words"]
+    for at in range(0, len(rows), ROWS_AT_ONCE):
+        columns = zip(*rows[at : at + ROWS_AT_ONCE])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
 def _repeated_here(pieces: list[tuple], window: int) -> Iterator[tuple]:
@@ -95,27 +125,31 @@ def _repeated_here(pieces: list[tuple], window: int) -> Iterator[tuple]:
             yield bucket, *place, start + steps[low], high - low, None
 
 
-def _compare(pieces: DataFrame, window: int) -> DataFrame:
+def _compare(pieces: DataFrame, window: int, learned: bytes) -> DataFrame:
     """Repeated runs of windows, without words. The pieces of buckets that are too large come
     back as they are."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        out = []
+        out, unpack = [], Codec(learned).unpack
+        unpacked = lambda row: (*row[:-1], row[-1] and unpack(row[-1]))
         for _, bucket in groupby(rows, lambda row: row[0]):
             held, large = [], False
             for row in bucket:
                 if held and row == held[-1]:
                     continue  # rows that share key and text
-                (out if large or row[-1] is None else held).append(row)
+                if large or row[-1] is None:
+                    out.append(unpacked(row))
+                else:
+                    held.append(row)
                 if len(held) > BUCKET_STRINGS:
-                    out, held, large = out + held, [], True
+                    out, held, large = out + [*map(unpacked, held)], [], True
                 if len(out) >= ROWS_AT_ONCE:
-                    yield _batch(out)
+                    yield from _batches(out)
                     out = []
             if len(held) > 1:
-                out.extend(_repeated_here(held, window))
-        yield _batch(out)
+                out.extend(_repeated_here([*map(unpacked, held)], window))
+        yield from _batches(out)
 
     return pieces.mapInArrow(compare, PIECE)
 
@@ -134,15 +168,16 @@ def _repeated_windows(pieces: DataFrame, window: int) -> DataFrame:
 def _identity(key: str, text: str) -> list[Column]:
     """What tells documents apart, in order of their places."""
     number = F.coalesce(F.col(key).cast("long"), F.lit(0).cast("long"))
-    return [F.col(key).isNull().alias("unnamed"), number.alias("doc"), F.xxhash64(text).alias("version")]
+    return [F.col(key).isNull().alias("unnamed"), number.alias("doc"), F.hash(text).alias("version")]
 
 
 def find_repeats(documents: DataFrame, window: int, key: str, text: str) -> DataFrame:
     """For each document that repeats earlier windows: key, version (hash of its text), and runs,
     the first word and number of windows of each run of them."""
-    plain = documents.select(*_identity(key, text), F.col(text).cast("binary"))
-    in_buckets = _cut(plain, window).repartition("bucket").sortWithinPartitions("bucket", "unnamed", "doc", "version", "start")
-    found = stored(_compare(in_buckets, window), "repeated-windows")
+    plain = documents.select(*_identity(key, text), F.col(text).cast("binary").alias("text"))
+    learned = _learn_codec(plain, window)
+    in_buckets = _cut(plain, window, learned).repartition("bucket").sortWithinPartitions("bucket", "unnamed", "doc", "version", "start")
+    found = stored(_compare(in_buckets, window, learned), "repeated-windows")
     runs = found.where("words IS NULL").select("unnamed", "doc", "version", "start", "n")
     runs = runs.unionByName(_repeated_windows(found.where("words IS NOT NULL"), window))
     return runs.groupBy("unnamed", "doc", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
