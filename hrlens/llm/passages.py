@@ -1,11 +1,12 @@
-"""Passages that several documents share, by sparse suffix arrays.
+"""Passages that several documents share, by hashes of sparse suffixes.
 
 A suffix array of all texts would hold an entry for every word. This one keeps the suffixes at
 positions that the content selects: the run of words with the smallest hash in each window.
 Equal passages select equal positions, so every shared passage holds a kept suffix near its
-start. Suffixes are ordered by a hash of the words that such a passage must still have after
-them. Where neighbours from two documents are equal, the match is extended to the left and right:
-each start of a full-length run around it is compared in turn, and touching runs are merged.
+start. Suffixes are grouped by a hash of the words that such a passage must still have after
+them. Where two documents share one, the match is extended to the left and right: the hash of each
+full-length run around it is compared in turn, and touching runs are merged. Equal hashes of 64 bits
+count as equal words.
 
 Texts shorter than a passage, null texts and rows with a null key have no passages. Rows that
 share a key count as one document.
