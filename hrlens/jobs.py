@@ -22,6 +22,7 @@ from hrlens.plans import (
     attrition,
     dashboard,
     equity,
+    error_ranges,
     feedback,
     models,
     pay_ranges,
@@ -395,6 +396,11 @@ def retention_curve(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> D
     return service.retention_curve(hr.employees, hr.departments, as_of)
 
 
+def report_error_ranges(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
+    hr = HRTables(spark, folder)
+    return error_ranges.report_error_ranges(hr.employees, hr.departments, hr.salaries, as_of)
+
+
 def hiring_plan(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
     hr = HRTables(spark, folder)
     return service.hiring_plan(hr.employees, hr.departments, as_of)

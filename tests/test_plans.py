@@ -8,7 +8,7 @@ import pytest
 
 from hrlens import jobs
 
-# Jobs that run streams, fit models or write tables while they are called; their
+# Jobs that run streams, fit models or write tables while they are called, or draw random samples; their
 # building blocks are covered by the tests of their modules.
 RUN_WHEN_CALLED = {
     "stream_employee_changes_upsert",
@@ -21,6 +21,7 @@ RUN_WHEN_CALLED = {
     "employee_month_snapshot",
     "export_tables_as_csv",
     "stream_department_headcount",
+    "report_error_ranges",
     "upsert_employees_from_exports",
     "dedupe_exit_records",
     "apply_employee_changes",
