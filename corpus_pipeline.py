@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlens.llm import byte_bpe, line_dedup, mixing, quality, simhash
@@ -16,30 +16,45 @@ from hrlens.llm.storage import stored
 from hrlens.sources.tables import table_path
 
 
+REST = "rest of the row"  # holds the columns that a stage doesn't change, whatever their names
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside all other columns in one."""
+    return docs.select("text", F.struct(*(name for name in docs.columns if name != "text")).alias(REST))
+
+
+def _unpacked(docs: DataFrame, names: list[str], **changed: Column) -> DataFrame:
+    changed = {"text": F.col("text")} | changed
+    return docs.select(*(changed.get(name, F.col(REST)[name]).alias(name) for name in names))
+
+
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that the quality rules together reject."""
-    measured = stored(quality.add_text_measures(docs), "text-measures")
-    return quality.judge(measured).where("kept").select(*docs.columns)
+    measured = stored(quality.add_text_measures(_packed(docs)), "text-measures")
+    return _unpacked(quality.judge(measured).where("kept"), docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes lines that ten or more different texts have, such as licences and menus, from all
     but one of them. Documents of which nothing is left go. Copies of a text stay for the next
-    stage, which keeps one."""
-    kept = line_dedup.drop_shared_lines(docs, keep_one=True).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.where("n_dropped < n_lines").select(*docs.columns)
+    stage, which keeps one. A column n_chars is counted again."""
+    kept = line_dedup.drop_shared_lines(_packed(docs), keep_one=True).where("n_dropped < n_lines")
+    n_chars = {field.name: F.length("text").cast(field.dataType) for field in docs.schema if field.name == "n_chars"}
+    return _unpacked(kept, docs.columns, **n_chars)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: the one with the smallest id, or any
     if several rows have that id or none has one."""
     row = "number of the row"  # ids can be null or repeat
-    numbered = docs.withColumns({simhash.FINGERPRINT: simhash.fingerprint_column(), row: F.monotonically_increasing_id()})
+    added = {simhash.FINGERPRINT: simhash.fingerprint_column(), row: F.monotonically_increasing_id(), "doc_id": F.col(REST)["doc_id"]}
+    numbered = _packed(docs).withColumns(added)
     prints = stored(numbered, "fingerprints")
     groups = simhash.group_near_duplicates(prints.select("doc_id", row, simhash.FINGERPRINT), key=simhash.FINGERPRINT)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first")[row].alias(row))
-    return prints.join(first, row, "left_semi").select(*docs.columns)
+    return _unpacked(prints.join(first, row, "left_semi"), docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,9 +67,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     sizes = stored(docs.select("doc_id", "source", mixing.word_count().alias("size")), "document-sizes")
     chance = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     times = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + chance).cast("int")
-    wanted = mixing.mix(sizes).groupBy(F.col("doc_id").alias("wanted")).agg(F.max(times).alias("times")).where("times > 0")
-    chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")))  # texts move once
-    return chosen.withColumn("time", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*docs.columns)
+    wanted = mixing.mix(sizes).groupBy("doc_id").agg(F.max(times).alias("times")).where("times > 0")
+    chosen = _packed(docs).join(wanted, F.col(REST)["doc_id"].eqNullSafe(F.col("doc_id")))  # texts move once
+    return _unpacked(chosen.withColumn("time", F.explode(F.array_repeat(F.lit(1), F.col("times")))), docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
