@@ -5,6 +5,8 @@ the element around it, and of the tag, names and text that content and other ele
 counted on labelled pages. Elements directly in the page are counted apart: a bare page has its text
 there, while a block that isn't content seldom holds any. One pass of messages from the leaves to the root and one back give
 every element's marginal probability, so an unmarked paragraph is judged by where it stands.
+Links side by side that look the same are one in the model: a long list of links in an article says
+no more about the article than one link. Elements without text say nothing.
 
 Null and empty pages, and pages without content, have the empty text.
 """
@@ -12,7 +14,7 @@ Null and empty pages, and pages without content, have the empty text.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from importlib.resources import files
@@ -47,6 +49,7 @@ class Page(HTMLParser):
         self.letters, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.run, self.in_link = [("root", 0)], [], False
+        self.open_tags = Counter()
         self.feed(html)
         self.close()
         self._end_run()
@@ -59,6 +62,7 @@ class Page(HTMLParser):
 
     def _pop(self, depth: int) -> None:
         self._end_run()
+        self.open_tags.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
         self.in_link = False
 
@@ -83,11 +87,14 @@ class Page(HTMLParser):
         self.letters.append(0)
         self.linked.append(0)
         self.open.append((tag, len(self.parents) - 1))
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.in_link &= tag != "a"
             return
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][0] == tag:
                 self._pop(depth)
@@ -136,18 +143,31 @@ class TreeModel:
         return _scaled(prod(float(f[0]) for f in found), prod(float(f[1]) for f in found))
 
     def marginals(self, page: Page) -> list[float]:
-        """Each element's probability of being content, by sum-product messages."""
+        """Each element's probability of being content, by sum-product messages. Elements without
+        text have 0."""
         inner, (s10, s11), outer = self.steps.tolist()
         below = [self.evidence[page.features(at)] for at in range(len(page.parents))]
         below[0] = 1.0, 0.0  # the page as a whole isn't content
-        up = [(1.0, 1.0)] * len(below)
+        up = [(0.0, 0.0)] * len(below)
+        inside = defaultdict(set)  # what the children of an element look like, if they only hold links
+        texts = {at for at, _ in page.blocks}
         for at in range(len(below) - 1, 0, -1):  # children come after their parents
+            if at not in texts and at not in inside:
+                below[at] = 1.0, 0.0
+                continue
             other, content = below[at]
             s00, s01 = outer if page.outer[at] else inner
             up[at] = s00 * other + s01 * content, s10 * other + s11 * content
-            parent = below[page.parents[at]]
-            below[page.parents[at]] = _scaled(parent[0] * up[at][0], parent[1] * up[at][1])
+            looks, held = page.features(at), inside.pop(at, frozenset())
+            own_text = None in held or at in texts and "links=False" in looks
+            looks = None if own_text else hash((looks, frozenset(held)))
+            if own_text or looks not in inside[page.parents[at]]:
+                parent = below[page.parents[at]]
+                below[page.parents[at]] = _scaled(parent[0] * up[at][0], parent[1] * up[at][1])
+            inside[page.parents[at]].add(looks)
         for at in range(1, len(below)):  # from here on with what stands above, too
+            if not any(up[at]):
+                continue
             parent = below[page.parents[at]]
             other, content = parent[0] / up[at][0], parent[1] / up[at][1]
             s00, s01 = outer if page.outer[at] else inner

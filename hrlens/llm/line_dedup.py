@@ -89,21 +89,32 @@ class LineTable:
     keeps each line, also the hash of that text."""
 
     def __init__(self, a: np.ndarray, b: np.ndarray, counts: np.ndarray, keepers: np.ndarray | None = None):
-        self.hash = PerfectHash(a)
-        order = np.argsort(self.hash.numbers(a))
+        firsts = np.unique(a, return_index=True)[1]
+        self.hash = PerfectHash(a[firsts])
+        # Further keys with the same first half, hardly ever any, stand behind the others.
+        twins = np.setdiff1d(np.arange(len(a)), firsts)
+        order = np.concatenate([firsts[np.argsort(self.hash.numbers(a[firsts]))], twins])
+        self.twins = list(zip(range(len(firsts), len(a)), a[twins], b[twins]))
         self.fingerprints, self.counts = b[order], counts[order].astype(np.int32)
         self.keepers = None if keepers is None else keepers[order]
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key stands in the arrays; -1 for those not in the shard."""
+        numbers = self.hash.numbers(keys[:, 0])
+        found = np.where(self.fingerprints[numbers] == keys[:, 1], numbers, -1)
+        for place, a, b in self.twins:
+            found[(keys[:, 0] == a) & (keys[:, 1] == b)] = place
+        return found
+
     def count(self, keys: np.ndarray) -> np.ndarray:
         """Documents of each key; 0 for those not in the shard."""
-        numbers = self.hash.numbers(keys[:, 0])
-        known = (numbers >= 0) & (self.fingerprints[numbers] == keys[:, 1])
-        return np.where(known, self.counts[numbers], 0)
+        places = self.places(keys)
+        return np.where(places >= 0, self.counts[places], 0)
 
     def leaving(self, keys: np.ndarray, wholes: np.ndarray) -> np.ndarray:
         """Whether each key's line leaves its text, whose hash stands at the same place."""
-        shared = self.count(keys) > 0
-        return shared if self.keepers is None else shared & (self.keepers[self.hash.numbers(keys[:, 0])] != wholes)
+        places = self.places(keys)
+        return (places >= 0) & (self.keepers is None or self.keepers[places] != wholes)
 
 
 def count_lines(documents: DataFrame, least: int, text: str = "text", keep_one: bool = False) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Every rule votes for or against a text or abstains. No text is labelled: expectation-maximisation
 finds how often each rule votes rightly from how the rules agree, and each text is kept or not
-by the probability that follows from all its votes. One failed rule alone rejects a text only if
-few texts fail that rule alone.
+by the probability that follows from all its votes. Style alone rejects no text: capitals, long
+words and repeated lines only count together. A text full of symbols or exclamation marks is
+rejected for that alone, unless many texts are like it.
 
 Null and empty texts have no words. They fail the base rules.
 """
@@ -24,10 +25,12 @@ STEPS = 10
 #: What is assumed before any text is seen: a bad text breaks each rule with some probability.
 #: The assumption weighs as much as so many votes.
 START_BAD, START_SHARE, START_VOTES = 0.3, 0.8, 100.0
-#: A rule is believed to reject so many of the good texts, unless it alone rejects more than
-#: MOST_ALONE of all texts. Junk of one kind is rarer than that, so such a rule is wrong on good
-#: texts, and how often is learned.
-MOST_WRONG, MOST_ALONE = 0.005, 0.1
+#: A rule is believed to reject so many of the good texts at least: one about style, or one that
+#: votes against clear junk only. The more texts a rule alone rejects, the less it is believed, and
+#: at a share of NO_JUNK it isn't believed about them at all: junk of one kind is never so common.
+STYLE_WRONG, JUNK_WRONG = 0.05, 0.002
+NO_JUNK = 0.3
+JUNK_RULES = frozenset({"symbols", "exclamations", "repeated_words", "length"})
 
 
 def _let(value: Column, body) -> Column:
@@ -119,7 +122,7 @@ def rule_votes() -> dict[str, Column]:
         "repeated_words": long_enough(by_share(F.col("n_repeat_words"), words, 0.1, 0.3), 16),
         "repeated_lines": by_share(F.col("n_dup_lines"), words, 0.01, 0.1),
         "shouting": long_enough(F.when(F.col("shouted"), 0).when(~F.col("shouted"), 1), 5),
-        "exclamations": by_share(F.col("n_marks"), words, 0.05, 0.3),
+        "exclamations": by_share(F.col("n_marks"), words, 0.05, 1),
         "word_length": F.when(chars.between(3 * words, 10 * words), 1).when(~chars.between(2 * words, 20 * words), 0),
         "length": F.when(words >= 50, 1).when(words < MIN_WORDS, 0),
     }
@@ -132,10 +135,12 @@ def _weights(model: dict[str, tuple[float, float]], rule: str) -> tuple[float, f
 
 
 def _wrong_on_good(counted: list, names: list[str], rule: str) -> float:
-    """The largest share of the good texts that a rule is believed to reject."""
+    """The largest share of the good texts that a rule is believed to reject. It rises smoothly with
+    the share of all texts that the rule alone rejects."""
     cast = sum(row["count"] for row in counted if row[rule] is not None)
     alone = sum(row["count"] for row in counted if [k for k in names if row[k] == 0] == [rule])
-    return alone / cast if alone > MOST_ALONE * (cast + START_VOTES) else MOST_WRONG
+    share = alone / (cast + START_VOTES)
+    return (JUNK_WRONG if rule in JUNK_RULES else STYLE_WRONG) + 0.9 * share * min(1, share / NO_JUNK) ** 3
 
 
 def fit(measured: DataFrame, steps: int = STEPS) -> tuple[dict[str, tuple[float, float]], float]:

@@ -6,6 +6,7 @@ All texts here are made up for the tests, the odd and broken ones on purpose.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import random
 import re
@@ -201,6 +202,14 @@ def test_the_perfect_hash_numbers_its_keys():
     assert sorted(line_dedup.PerfectHash(keys).numbers(keys)) == [*range(5000)]
 
 
+def test_shared_lines_whose_hashes_agree_by_half():
+    a, b, counts = np.array([5, 9, 5, 5], np.uint64), np.array([1, 2, 3, 4], np.uint64), np.array([10, 11, 12, 13])
+    table = line_dedup.LineTable(a, b, counts, keepers=np.array([0, 0, 7, 0], np.uint64))
+    keys = np.array([(5, 1), (9, 2), (5, 3), (5, 4), (5, 2), (1, 1)], np.uint64)
+    assert table.count(keys).tolist() == [10, 11, 12, 13, 0, 0]
+    assert table.leaving(keys, np.full(6, 7, np.uint64)).tolist() == [True, True, False, True, False, False]
+
+
 def test_shared_passages_against_all_runs(documents, texts):
     runs = {}
     words = [(text or "").encode().split() for text in texts]
@@ -267,6 +276,20 @@ def test_a_rule_that_many_good_texts_break_rejects_none(spark, odd):
     assert kept == {*range(300)}
 
 
+@pytest.mark.parametrize("percent", [1, 5, 9, 12])
+def test_good_texts_with_an_odd_style_stay(spark, percent):
+    """Some good texts are in capitals, others have many exclamation marks or symbols."""
+    draw = random.Random(percent)
+    word = lambda: "".join(draw.choices("abcdefghij", k=draw.randint(2, 7)))
+    text = lambda end="", each=1: " ".join(word() + ("" if i % each else end) for i in range(120))
+    styles = [lambda: text().upper(), lambda: text("!", 2), lambda: text("|", 4)]
+    good = [draw.choice(styles)() if draw.random() < percent / 100 else text() for _ in range(600)]
+    junk = [" ".join(f"{word()}#$%" for _ in range(120)) for _ in range(30)]
+    df = spark.createDataFrame([*enumerate(good + junk)], "doc_id bigint, text string")
+    kept = {row.doc_id for row in quality.judge(quality.add_text_measures(df)).where("kept").collect()}
+    assert kept == {*range(600)}
+
+
 def test_sources_come_near_their_targets(spark):
     sizes = {"a": 100, "b": 3000, "c": 500, None: 900}
     rows = [(i, source, 40 + i % 50) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
@@ -318,6 +341,44 @@ def test_page_text_is_found_without_marks(spark):
     assert found == {"Old doors\nAn old door is mostly heavier than a new one, and it closes better.\nOil it.\nPaint keeps the rain out for about ten years."}
 
 
+@pytest.mark.parametrize("shape", ["<article>{}</article>", "<div><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>"])
+@pytest.mark.parametrize("part", ['<p><a href="/x">More about doors</a></p>', '<ul><li><a href="/x">Doors, part two</a></li></ul>', "<div></div>"])
+def test_links_and_empty_elements_cost_no_text(shape, part):
+    main = "<h1>Old doors</h1>" + "<p>An old door is mostly heavier than a new one, and it closes better.</p>" * 3
+    page = '<nav><ul><li><a href="/">Home</a></li></ul></nav>{}<footer>&copy; all of us who like doors and windows</footer>'
+    model = html_text.TreeModel(html_text.labelled_pages())
+    link = html_text.Page(part).blocks
+    for n in (0, 1, 10, 300):
+        lines = model.text(page.format(shape.format(main + part * n))).split("\n")
+        assert len(lines) == 4 + n * len(link)
+        assert lines[0] == "Old doors" and "Home" not in lines
+
+
+def test_marginals_equal_full_enumeration():
+    """Random trees of up to nine elements, each with text of its own."""
+    draw, model = random.Random(1), html_text.TreeModel(html_text.labelled_pages())
+
+    def element(left):
+        inner = "".join(element(left // 2) for _ in range(min(left, draw.randint(0, 2))))
+        name = draw.choice(["content", "comments", "menu", "x"])
+        return f'<div class="{name}">{"Some words. " * draw.randint(1, 5)}{inner}</div>'
+
+    for _ in range(30):
+        page = html_text.Page(element(4))
+        n = len(page.parents)
+        total = np.zeros(n)
+        weight = 0.0
+        for labels in itertools.product((0, 1), repeat=n - 1):
+            labels = (0, *labels)
+            chance = 1.0
+            for at in range(1, n):
+                given = 2 if page.outer[at] else labels[page.parents[at]]
+                chance *= model.steps[given, labels[at]] * model.evidence[page.features(at)][labels[at]]
+            weight += chance
+            total += chance * np.array(labels)
+        assert model.marginals(page) == pytest.approx((total / weight).tolist())
+
+
 def test_operators_take_empty_tables(documents):
     none = documents.limit(0)
     assert simhash.group_near_duplicates(none.withColumn("fingerprint", F.lit(0).cast("bigint"))).count() == 0
@@ -351,6 +412,23 @@ def test_the_pipeline_keeps_one_of_many_copies(spark):
     assert sorted(row.text for row in docs.collect()) == sorted([copied, *others])
 
 
+def test_the_pipeline_returns_the_columns_it_was_given(spark):
+    """Columns named like those that the stages compute with, and no count of characters."""
+    names = ["n_words", "quality", "n_lines", "n_dropped", "fingerprint", "component_id", "times", "wanted", "size", "kept"]
+    draw = random.Random(9)
+    text = lambda: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 7))) for _ in range(60))
+    rows = [(i, text(), "en", "s", *(f"{name} {i}" for name in names)) for i in range(20)]
+    given = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{x} string" for x in names))
+    docs = given
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == given.columns
+    found = {*docs.collect()}
+    assert found and found <= {*map(tuple, rows)}
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, given.limit(0), "").count() == 0
+
+
 def test_one_row_of_each_group_stays_without_unique_ids(spark):
     texts = ["one text " * 9, "another text " * 9, "a third, quite different one " * 9]
     rows = [(None, texts[0])] * 3 + [(7, texts[1])] * 3 + [(None, texts[2]), (9, texts[2]), (8, texts[2])]
