@@ -21,6 +21,7 @@ from hrlens.operators import changes, hierarchy, history, keys, versions
 from hrlens.plans import (
     attrition,
     dashboard,
+    disclosure,
     equity,
     error_ranges,
     feedback,
@@ -401,6 +402,11 @@ def report_error_ranges(spark: SparkSession, folder: str, as_of=REPORTING_DATE)
     return error_ranges.report_error_ranges(hr.employees, hr.departments, hr.salaries, as_of)
 
 
+def publish_protected_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcounts with totals, safe to publish: small groups are hidden and can't be worked out."""
+    return disclosure.protected_headcounts(HRTables(spark, folder).employees)
+
+
 def hiring_plan(spark: SparkSession, folder: str, as_of=REPORTING_DATE) -> DataFrame:
     hr = HRTables(spark, folder)
     return service.hiring_plan(hr.employees, hr.departments, as_of)
