@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from hrlens.operators import changes, hierarchy, history, keys, versions
+from hrlens.operators import changes, hierarchy, history, keys, restatements, versions
 from hrlens.plans import (
     attrition,
     dashboard,
@@ -402,6 +402,12 @@ def report_error_ranges(spark: SparkSession, folder: str, as_of=REPORTING_DATE)
     return error_ranges.report_error_ranges(hr.employees, hr.departments, hr.salaries, as_of)
 
 
+def headcount_restatements(spark: SparkSession, folder: str, start: str = "2024-01", end: str = "2026-06") -> DataFrame:
+    """How far month-end headcounts, as first known, were off because changes arrived late."""
+    hr = HRTables(spark, folder)
+    return restatements.headcount_restatements(hr.employees, hr.employee_changes, start, end)
+
+
 def publish_protected_headcounts(spark: SparkSession, folder: str) -> DataFrame:
     """Headcounts with totals, safe to publish: small groups are hidden and can't be worked out."""
     return disclosure.protected_headcounts(HRTables(spark, folder).employees)
