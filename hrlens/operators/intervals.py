@@ -26,6 +26,9 @@ backwards. Groups that have such intervals are looked up by these pairs, which
 costs (rows x levels x levels) for them and compares no two rows.
 
 Groups without any overlap are found first, from neighbouring rows, and left out.
+
+All joins sort both sides. A row's blocks take many times the space of the row, which Spark doesn't
+foresee: it would broadcast them, and they'd have to fit into the driver's memory.
 """
 
 from __future__ import annotations
@@ -95,17 +98,17 @@ def _two_smallest(entries: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: the smallest id and the smallest id above it."""
     first = entries.groupBy(*keys).agg(F.min("_id").alias("_m1"))
     second = (
-        entries.join(first, keys)
+        entries.join(first.hint("merge"), keys)
         .where(F.col("_id") > F.col("_m1"))
         .groupBy(*keys)
         .agg(F.min("_id").alias("_m2"))
     )
-    return first.join(second, keys, "left")
+    return first.join(second.hint("merge"), keys, "left")
 
 
 def _nearest_other(queries: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """For each query row (_row, _id, keys), the smallest id in its cells that is not its own."""
-    found = queries.join(table, keys).select(
+    found = queries.join(table.hint("merge"), keys).select(
         "_row", F.when(F.col("_m1") != F.col("_id"), F.col("_m1")).otherwise(F.col("_m2")).alias("_other")
     )
     return found.where(F.col("_other").isNotNull())
@@ -128,7 +131,7 @@ def _dyadic(base: DataFrame, levels: int) -> DataFrame:
 
     backwards = lambda day: F.lit(1 << levels) - day
     odd = base.where(F.col("_lo") >= F.col("_hi"))
-    beside_odd = proper.join(odd.select("_g"), "_g", "left_semi")
+    beside_odd = proper.join(odd.select("_g").hint("merge"), "_g", "left_semi")
     around = cells(beside_odd, _pairs(_blocks_of_point(F.col("_lo"), levels), _blocks_of_point(backwards(F.col("_hi")), levels)))
     within = cells(odd, _pairs(_blocks_below(F.col("_hi"), levels), _blocks_below(backwards(F.col("_lo")), levels)))
     return (
@@ -143,9 +146,9 @@ def _with_overlaps(base: DataFrame) -> DataFrame:
 
     If any two non-empty intervals of a group overlap, so do two that are neighbours by start.
     """
-    beside = with_neighbour(base, "_g", F.call_function("div", "_lo", F.lit(366)), ["_lo", "_id"], ["_hi"], "_before")
+    beside = with_neighbour(base, "_g", F.call_function("div", "_lo", F.lit(366)), ["_lo"], ["_hi"], "_before")
     overlapping = beside.where((F.col("_lo") >= F.col("_hi")) | (F.col("_lo") < F.col("_before._hi")))
-    return base.join(overlapping.select("_g"), "_g", "left_semi")
+    return base.join(overlapping.select("_g").hint("merge"), "_g", "left_semi")
 
 
 def smallest_overlapping(rows: DataFrame, group: str, row_id: str, start: str, end: str) -> DataFrame:
@@ -192,7 +195,7 @@ def longest_runs(rows: DataFrame, group: str, start: str, end: str, value: Colum
     covering = spans.select("_g", F.explode(_blocks_of_interval(F.col("_lo"), F.col("_hi"), levels)).alias("_b"), "_value")
     greatest = covering.groupBy("_g", "_b").agg(F.max("_value").alias("_value"))
     asked = days.select("_g", "_day", F.explode(_blocks_of_point(F.col("_day"), levels)).alias("_b"))
-    in_force = asked.join(greatest, ["_g", "_b"], "left").groupBy("_g", "_day").agg(F.max("_value").alias("_value"))
+    in_force = asked.join(greatest.hint("merge"), ["_g", "_b"], "left").groupBy("_g", "_day").agg(F.max("_value").alias("_value"))
 
     spark, year = rows.sparkSession, F.call_function("div", "_day", F.lit(366))
     changes = with_neighbour(write_snapshot(in_force, new_work_folder(spark, "values_in_force")), "_g", year, ["_day"], ["_value"], "_before")

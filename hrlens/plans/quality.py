@@ -153,7 +153,7 @@ def check_salary_intervals(salaries: DataFrame) -> DataFrame:
     )
     cond = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in same])
     duplicates = (
-        rows.join(firsts, cond)
+        rows.join(firsts.hint("merge"), cond)
         .where(F.col("salary_id") > F.col("first_id"))
         .select("salary_id", F.lit("duplicate").alias("issue"), "employee_id",
                 F.col("first_id").alias("other_salary_id"))

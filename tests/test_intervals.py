@@ -46,3 +46,10 @@ def test_matches_pairwise_comparison(spark):
     expected = _brute_force(rows)
     found = smallest_overlapping(df, "grp", "rid", "s", "e").collect()
     assert {(r.rid, r.grp): r.other_id for r in found} == expected
+
+
+def test_overlapping_intervals_are_not_broadcast(spark, capsys):
+    df = spark.createDataFrame([(i, i % 3, dt.date(2020, 1, 1 + i), None) for i in range(9)], "rid bigint, grp bigint, s date, e date")
+    smallest_overlapping(df, "grp", "rid", "s", "e").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
