@@ -182,8 +182,9 @@ def longest_runs(rows: DataFrame, group: str, start: str, end: str, value: Colum
     """The greatest `value` in force on each day, as runs of days on which it stays the same.
 
     Rows hold [start, end) and a NULL end is open; 9999-12-31 counts as open, too. The value in force
-    changes only where some row starts or ends. Each row lies under its dyadic blocks, and each such
-    day looks up the blocks that hold it, so no two rows of a group are compared and a block
+    changes only where some row starts or ends. There, it is that of a row that starts, or, in groups
+    with overlaps, of any row around the day. Each row of such groups lies under its dyadic blocks, and
+    each such day looks up the blocks that hold it, so no two rows of a group are compared and a block
     that many rows cover keeps only the greatest. Returns _group (a struct of the group), day,
     until (the day after the run, NULL if open) and value. Days without a row are in no run.
     """
@@ -191,11 +192,16 @@ def longest_runs(rows: DataFrame, group: str, start: str, end: str, value: Colum
     own = F.struct(F.col(group)).alias("_g")  # a NULL group is one like any other
     lo, hi = day_number(F.col(start)), F.least(F.coalesce(day_number(F.col(end)), F.lit(last)), F.lit(last))
     spans = rows.select(own, lo.alias("_lo"), hi.alias("_hi"), value.alias("_value")).where("_lo < _hi")
-    days = spans.select("_g", F.explode(F.array("_lo", "_hi")).alias("_day")).distinct()
-    covering = spans.select("_g", F.explode(_blocks_of_interval(F.col("_lo"), F.col("_hi"), levels)).alias("_b"), "_value")
+    nothing = F.when(F.lit(False), F.col("_value"))
+    edges = F.inline(F.array(F.struct(F.col("_lo").alias("_day"), "_value"), F.struct(F.col("_hi").alias("_day"), nothing.alias("_value"))))
+
+    mixed = write_snapshot(_with_overlaps(spans), new_work_folder(rows.sparkSession, "overlapping_values"))
+    days = mixed.select("_g", F.explode(F.array("_lo", "_hi")).alias("_day")).distinct()
+    covering = mixed.select("_g", F.explode(_blocks_of_interval(F.col("_lo"), F.col("_hi"), levels)).alias("_b"), "_value")
     greatest = covering.groupBy("_g", "_b").agg(F.max("_value").alias("_value"))
     asked = days.select("_g", "_day", F.explode(_blocks_of_point(F.col("_day"), levels)).alias("_b"))
-    in_force = asked.join(greatest.hint("merge"), ["_g", "_b"], "left").groupBy("_g", "_day").agg(F.max("_value").alias("_value"))
+    around = asked.join(greatest.hint("merge"), ["_g", "_b"]).select("_g", "_day", "_value")
+    in_force = spans.select("_g", edges).unionByName(around).groupBy("_g", "_day").agg(F.max("_value").alias("_value"))
 
     spark, year = rows.sparkSession, F.call_function("div", "_day", F.lit(366))
     changes = with_neighbour(write_snapshot(in_force, new_work_folder(spark, "values_in_force")), "_g", year, ["_day"], ["_value"], "_before")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from hrlens.operators.intervals import smallest_overlapping
+from pyspark.sql import functions as F
+
+from hrlens.operators.intervals import longest_runs, smallest_overlapping
 
 
 def _brute_force(rows):
@@ -48,8 +50,38 @@ def test_matches_pairwise_comparison(spark):
     assert {(r.rid, r.grp): r.other_id for r in found} == expected
 
 
+def test_longest_runs_match_a_walk_over_the_days(spark):
+    draw, day0 = random.Random(5), dt.date(2020, 1, 1)
+    day = lambda n: day0 + dt.timedelta(days=n)
+    rows = [(g, i, day(40 * i), day(40 * i + draw.choice([30, 40]))) for g in (1, 2) for i in range(9)]  # no overlaps
+    rows += [(g, i, day(n := draw.randrange(800)), day(n + draw.randrange(-20, 300))) for g in (3, None) for i in range(30)]
+    rows += [(1, 50, day(900), None), (3, 51, day(850), dt.date(9999, 12, 31))]
+    expected = {}
+    for group in (1, 2, 3, None):
+        before, own = None, [r for r in rows if r[0] == group]
+        for n in range(1200):
+            now = max((i for _, i, start, end in own if start <= day(n) and (end is None or day(n) < end)), default=None)
+            if now != before and before is not None:
+                expected[group, first] = (day(n), before)
+            if now != before:
+                before, first = now, day(n)
+        if before is not None:
+            expected[group, first] = (None, before)
+    df = spark.createDataFrame(rows, "grp bigint, v bigint, s date, e date")
+    found = longest_runs(df, "grp", "s", "e", F.col("v")).collect()
+    assert {(r._group.grp, r.day): (r.until, r.value) for r in found} == expected
+    assert len(found) == len(expected)
+
+
 def test_overlapping_intervals_are_not_broadcast(spark, capsys):
     df = spark.createDataFrame([(i, i % 3, dt.date(2020, 1, 1 + i), None) for i in range(9)], "rid bigint, grp bigint, s date, e date")
     smallest_overlapping(df, "grp", "rid", "s", "e").explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_runs_are_not_broadcast(spark, capsys):
+    df = spark.createDataFrame([(i, i % 3, dt.date(2020, 1, 1 + i), None) for i in range(9)], "v bigint, grp bigint, s date, e date")
+    longest_runs(df, "grp", "s", "e", F.col("v")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
