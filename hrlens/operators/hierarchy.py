@@ -29,7 +29,7 @@ def manager_links(employees: DataFrame) -> DataFrame:
         F.min("manager_id").alias("manager_id")
     )
     known = people.select(F.col("employee_id").alias("manager_id")).withColumn("_known", F.lit(True))
-    return people.join(known, "manager_id", "left").select(
+    return people.join(known.hint("merge"), "manager_id", "left").select(
         "employee_id", F.when(F.col("_known"), F.col("manager_id")).alias("next_id")
     )
 
@@ -88,7 +88,7 @@ def org_depth(employees: DataFrame) -> DataFrame:
 
 def _loops(links: DataFrame) -> DataFrame:
     endless = line_ends(links).where("end IS NULL").select("id")
-    return loops(links.join(endless, "id"))
+    return loops(links.join(endless.hint("merge"), "id"))
 
 
 def manager_cycles(employees: DataFrame) -> DataFrame:

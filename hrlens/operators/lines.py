@@ -2,7 +2,8 @@
 
 Every step looks up how far the id at the end of a line has come itself, which doubles the length of
 all lines. A line of 5,000 links takes 13 steps, and no row ever grows. Each step is
-checkpointed to the shared checkpoint folder.
+checkpointed to the shared checkpoint folder. Both sides of the joins hold up to one row for each id,
+so they are sorted and never broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def line_ends(links: DataFrame) -> DataFrame:
     while (now := lines.where("open").count()) != before:
         before = now
         ahead = lines.select(F.col("id").alias("end"), F.col("end").alias("_end"), F.col("steps").alias("_steps"), F.col("open").alias("_open"))
-        longer = lines.where("open").join(ahead, "end").select(
+        longer = lines.where("open").join(ahead.hint("merge"), "end").select(
             "id", F.col("_end").alias("end"), (F.col("steps") + F.col("_steps")).alias("steps"), F.col("_open").alias("open")
         )
         lines = lines.where("NOT open").unionByName(longer).checkpoint()
@@ -45,8 +46,8 @@ def loops(links: DataFrame) -> DataFrame:
     before = None
     while before != (before := lines.agg(F.count_distinct("end"), F.sum(F.col("least").cast("decimal(38,0)"))).first()):
         ahead = lines.select(F.col("id").alias("end"), F.col("end").alias("_end"), F.col("least").alias("_least"))
-        lines = lines.join(ahead, "end").select("id", F.col("_end").alias("end"), F.least("least", "_least").alias("least")).checkpoint()
-    members = lines.join(lines.select(F.col("end").alias("id")).distinct(), "id").select("id", F.col("least").alias("loop"))
+        lines = lines.join(ahead.hint("merge"), "end").select("id", F.col("_end").alias("end"), F.least("least", "_least").alias("least")).checkpoint()
+    members = lines.join(lines.select(F.col("end").alias("id")).distinct().hint("merge"), "id").select("id", F.col("least").alias("loop"))
     return members.join(members.groupBy("loop").agg(F.count(F.lit(1)).alias("length")), "loop").select("id", "loop", "length")
 
 
@@ -61,8 +62,8 @@ def totals_behind(links: DataFrame, values: list[str]) -> DataFrame:
         handed = sums.where("next IS NOT NULL").groupBy(F.col("next").alias("id")).agg(*[F.sum(v).alias(f"_{v}") for v in values])
         ahead = sums.where("next IS NOT NULL").select(F.col("id").alias("next"), F.col("next").alias("_next"))
         sums = (
-            sums.join(handed, "id", "left")
-            .join(ahead, "next", "left")
+            sums.join(handed.hint("merge"), "id", "left")
+            .join(ahead.hint("merge"), "next", "left")
             .select("id", F.col("_next").alias("next"), *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values])
             .checkpoint()
         )

@@ -56,8 +56,9 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent row.
 
     A manager_id equal to the employee's own id is valid, because the employee
-    row exists. The anti-join shuffles both sides on the key, or broadcasts the
-    parent when Spark measures it as small.
+    row exists. The anti-join sorts both sides on the key. Only departments, which
+    are few, may be broadcast: Spark judges a table by its compressed files, and
+    the ids of many employees would have to fit into the driver's memory.
     """
     found = []
     for fk_name, (child, column, parent, parent_key) in FOREIGN_KEYS.items():
@@ -66,6 +67,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             F.col(child_key).alias("child_id"), F.col(column).alias("missing_value")
         )
         parents = tables[parent].select(F.col(parent_key).alias("missing_value"))
+        if parent != "departments":
+            parents = parents.hint("merge")
         found.append(
             refs.join(parents, "missing_value", "left_anti").select(
                 F.lit(fk_name).alias("fk_name"), "child_id", "missing_value"
@@ -178,7 +181,7 @@ def exit_record_reconciliation(employees: DataFrame, attrition: DataFrame) -> Da
     per_id = (
         attrition.where(F.col("employee_id").isNotNull())
         .select("employee_id", "termination_date", "termination_reason")
-        .join(people, "employee_id", "left")
+        .join(people.hint("merge"), "employee_id", "left")
         .groupBy("employee_id")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -203,7 +206,7 @@ def exit_record_reconciliation(employees: DataFrame, attrition: DataFrame) -> Da
     missing = (
         employees.where(F.col("termination_date").isNotNull() & F.col("employee_id").isNotNull())
         .select("employee_id")
-        .join(attrition.select("employee_id"), "employee_id", "left_anti")
+        .join(attrition.select("employee_id").hint("merge"), "employee_id", "left_anti")
         .select("employee_id", F.lit("no_exit_record").alias("issue"), F.lit(0).cast(LongType()).alias("records"))
     )
     return with_records.unionByName(missing)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from hrlens.operators import hierarchy
 from hrlens.plans import quality
-from hrlens.schemas import ATTRITION_DATA, DEPARTMENTS, EMPLOYEES, PERFORMANCE_REVIEWS, SALARIES
+from hrlens.schemas import ATTRITION_DATA, DEPARTMENTS, EMPLOYEES, FOREIGN_KEYS, PERFORMANCE_REVIEWS, SALARIES
 
 
 def _tables(spark):
@@ -37,6 +37,16 @@ def _tables(spark):
             "performance_reviews": reviews, "attrition_data": exits}
 
 
+def test_employees_are_not_broadcast(spark, capsys):
+    tables = _tables(spark)
+    quality.check_foreign_keys(tables).explain()
+    quality.exit_record_reconciliation(tables["employees"], tables["attrition_data"]).explain()
+    hierarchy.manager_links(tables["employees"]).explain()
+    joins = capsys.readouterr().out.count
+    of_departments = sum(spec[2] == "departments" for spec in FOREIGN_KEYS.values())
+    assert joins("BroadcastHashJoin") <= of_departments < joins("SortMergeJoin")
+
+
 def test_primary_keys(spark):
     found = {(r.table_name, r.key_value, r.occurrences) for r in quality.check_primary_keys(_tables(spark)).collect()}
     assert found == {("departments", 10, 2), ("employees", None, 1)}
