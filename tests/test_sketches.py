@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hrlens import jobs
 from hrlens.functions.attributes import job_level
 from hrlens.operators.history import salary_as_of
+from hrlens.plans import dashboard
 from hrlens.sources.tables import read_table
 
 
@@ -36,6 +37,17 @@ def test_distinct_reviewees_within_five_percent(spark, folder):
             assert abs(r.distinct_reviewees - n) <= 0.05 * n
 
 
+def test_sketches_take_the_space_they_need(spark, capsys):
+    """Many reviewers with one review each, beside one with 30,000."""
+    reviews = spark.range(60_000).selectExpr("if(id % 2 = 0, -1, id) AS reviewer_id", "id AS employee_id")
+    found = dashboard.approx_distinct_reviewees(reviews)
+    found.explain()
+    assert "ObjectHashAggregate" in capsys.readouterr().out  # other aggregates hold full-size sketches
+    first, *others = found.collect()
+    assert first.reviews == 30_000 and abs(first.distinct_reviewees - 30_000) <= 1_500
+    assert {(r.reviews, r.distinct_reviewees) for r in others} == {(1, 1.0)}
+
+
 def test_percentiles_within_one_percent_of_rank(spark, folder):
     pay = salary_as_of(read_table(spark, folder, "salaries"), jobs.REPORTING_DATE).where(
         F.col("salary_amount").isNotNull())
