@@ -89,3 +89,11 @@ def test_months_show_pay_and_rating_as_they_stood(spark):
     assert sorted(tuple(r) for r in rows.collect()) == [
         (day(2024, 1, 31), 1, 0, 10, 2), (day(2024, 2, 29), 1, 29, 20, 2), (day(2024, 3, 31), 1, 60, 10, 5),
     ]
+
+
+def test_tasks_are_dealt_by_months(spark, capsys, monkeypatch):
+    monkeypatch.setattr(service, "MONTHS_PER_TASK", 10)
+    employees = spark.createDataFrame([(1, dt.date(2010, 1, 1), None)], "employee_id bigint, hire_date date, termination_date date")
+    salaries, reviews = (spark.createDataFrame([], SCHEMAS[name]) for name in ("salaries", "performance_reviews"))
+    service.employee_month_snapshot(employees, salaries, reviews, "2018-01", "2026-12").explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out  # for 108 months
