@@ -113,6 +113,7 @@ def shared_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     new = F.col("start_word") - F.lag("last").over(parts_in_order) > PASSAGE_WORDS
     return (
         _shared(starts)
+        .repartition("doc")  # once for all steps below, which would else shuffle the rows twice
         .groupBy("doc", "at")
         .agg(F.min("other").alias("other"))
         .withColumn("new", F.coalesce(new_part, F.lit(True)).cast("int"))

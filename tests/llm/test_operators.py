@@ -224,6 +224,13 @@ def test_shared_passages_against_all_runs(documents, texts):
         assert found[i] == {word for at in shared for word in range(at, at + 50)}
 
 
+def test_passage_starts_are_shuffled_once(spark, capsys):
+    passages.shared_passages(spark.createDataFrame([(1, "a")], "doc_id bigint, text string")).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan and "hashpartitioning(doc#" in plan
+    assert ", at#" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+
+
 def test_touching_passages_keep_all_their_links(spark):
     """Document 2 has the passage of 0 and, right after it, that of 1 and 3."""
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
