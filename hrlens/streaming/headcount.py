stream_department_headcount: keep winning events with built-in aggregates

Symptom: the stream of department headcounts spent nearly all its CPU time in Python, for each employee with events.
Evidence: on ten times the sf0.1 tables, 100 of 105 CPU seconds were Python, for about 30,000 events.
Fix: Spark's own streaming aggregate now keeps each employee's latest transfer and exit, so no event is handed to pandas. A micro-batch sums the moves of everybody with events and adds them to the stored counts. Checkpoints of the earlier version can't be resumed: start with a new work folder, and the feed is read again from its beginning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 174 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 139 -> 186 MB; at 6 GB of input CPU 5629 -> 220 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 39 -> 3 s, peak JVM execution memory of a task 104 -> 172 MB; with hot keys, at 1 GB of input CPU 1102 -> 202 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 139 -> 186 MB.

@@ -1,21 +1,17 @@
 """Live headcount per department from the change feed.
 
-Spark's state store holds, for each employee with events, the winning transfer and the winning exit or
-rehire. An event that changes where someone counts takes them out of one group and puts them into
-another, so a micro-batch costs as much as the people it touches. These differences are added to
-the counts of the batch before. Late, repeated and reordered events lead to the same counts, because
-the winner of an employee's events doesn't depend on their order.
+Spark's state store holds, for each employee with events, the winning transfer, the winning exit or
+rehire, and where the employee was stored before. Only employees with new events are changed there.
+Whoever now counts elsewhere is taken out of the old group of the stored counts and put into the new
+one. Late, repeated and reordered events lead to the same counts, because the winner of an
+employee's events doesn't depend on their order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hrlens.functions.numeric import pct
 from hrlens.operators.changes import attribute_events, normalize_type
@@ -23,36 +19,24 @@ from hrlens.schemas import EMPLOYEE_CHANGES
 from hrlens.streaming.feeds import snapshot_path
 
 COUNTS = ["total_employees", "leavers"]
-#: The winning events: when and which (0 and 0 for none), and the value they set.
-STATE = "moved_at bigint, moved_by bigint, department string, ended_at bigint, ended_by bigint, gone boolean"
-
-
-MOVES = "department_id string, total_employees bigint, leavers bigint"
 
 
-def _text(column: str) -> Column:
-    """An id as text: pandas would turn numbers beside a NULL into inexact ones."""
-    return F.col(column).cast("string")
+def _winner(attribute: str, value: str) -> Column:
+    """An employee's latest event for one attribute, with the value it sets; NULL if there is none."""
+    return F.max(F.when(F.col("attribute") == attribute, F.struct("changed_at", "change_id", F.col(value).alias("value"))))
 
 
-def _moves(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an employee's events add to and take from the counts of departments."""
-    known = list(state.get) if state.exists else None
-    before = known and (known[2], known[5])
-    for events in frames:
-        plain = events.astype(object).where(events.notna(), None)
-        for _, kind, at, by, department, gone, stored_department, stored_gone in plain.itertuples(index=False):
-            if known is None:
-                before = (stored_department, stored_gone)
-                known = [-(2**63), 0, stored_department, -(2**63), 0, stored_gone]
-            place, value = (0, department) if kind == "department" else (3, gone)
-            if (at, by) > tuple(known[place : place + 2]):
-                known[place : place + 3] = at, by, value
-    after = (known[2], known[5])
-    state.update(tuple(known))
-    if before != after:
-        rows = [(department, sign, sign * gone) for sign, (department, gone) in ((-1, before), (1, after))]
-        yield pd.DataFrame(rows, columns=["department_id", *COUNTS])
+def _moves(people: DataFrame) -> DataFrame:
+    """What employees who now count elsewhere take from and add to the counts of departments."""
+    now = F.struct(
+        F.when(F.col("moved").isNotNull(), F.col("moved.value")).otherwise(F.col("stored.department_id")).alias("department_id"),
+        F.when(F.col("ended").isNotNull(), F.col("ended.value")).otherwise(F.col("stored.gone")).alias("gone"),
+    )
+    counted = lambda place, sign: F.struct(
+        place["department_id"].alias("department_id"), F.lit(sign).alias("total_employees"), (place["gone"].cast("int") * sign).alias("leavers")
+    )
+    changed = people.select("stored", now.alias("now")).where(~F.col("now").eqNullSafe(F.col("stored")))
+    return changed.select(F.inline(F.array(counted(F.col("stored"), -1), counted(F.col("now"), 1))))
 
 
 def department_headcount(
@@ -62,7 +46,8 @@ def department_headcount(
     """Keep the counts of people and leavers per department current while events arrive.
 
     `counts_table` gets a snapshot for each micro-batch; the one before the first holds the stored
-    employees. A batch that is cut off runs again with the same id and replaces its snapshot.
+    employees, and all later ones build on it. A batch that is cut off runs again with the same id
+    and replaces its snapshot.
     """
     spark = employees.sparkSession
     gone = F.col("termination_date").isNotNull()
@@ -74,23 +59,23 @@ def department_headcount(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = attribute_events(reader.parquet(changes_folder).withColumn("change_type", normalize_type(F.col("change_type"))))
     events = events.where(F.col("attribute").isin("department", "termination")).select(
-        "employee_id", "attribute", F.unix_micros("changed_at").alias("at"), F.col("change_id").alias("by"),
-        _text("value.department_id").alias("department"), F.col("value.termination_date").isNotNull().alias("gone"),
+        "employee_id", "attribute", "changed_at", "change_id",
+        F.col("value.department_id").alias("department_id"), F.col("value.termination_date").isNotNull().alias("gone"),
     )
-    people = employees.select("employee_id", _text("department_id").alias("stored_department"), gone.alias("stored_gone"))
-    moves = (
-        events.join(people, "employee_id")
-        .groupBy("employee_id")
-        .applyInPandasWithState(_moves, MOVES, STATE, "append", GroupStateTimeout.NoTimeout)
+    people = employees.select("employee_id", F.struct("department_id", gone.alias("gone")).alias("stored"))
+    arrived = events.join(people, "employee_id").withColumn("batch_time", F.current_timestamp())
+    changed = arrived.groupBy("employee_id").agg(
+        F.min_by("stored", "batch_time").alias("stored"),  # as it was when the first event came
+        _winner("department", "department_id").alias("moved"),
+        _winner("termination", "gone").alias("ended"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        before = spark.read.schema(stored.schema).parquet(snapshot_path(counts_table, batch_id - 1))
-        every = before.unionByName(batch.withColumn("department_id", F.col("department_id").cast("long")))
-        now = every.groupBy("department_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
+        before = spark.read.schema(stored.schema).parquet(snapshot_path(counts_table, -1))
+        now = before.unionByName(_moves(batch)).groupBy("department_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
         now.write.mode("overwrite").parquet(snapshot_path(counts_table, batch_id))
 
-    writer = moves.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = changed.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
