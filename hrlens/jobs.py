employee_month_snapshot: shuffle spans of months, not every month

Symptom: the monthly history shuffled over six times the size of its tables, as each pay row and person became a row for every month before they were sent to their person's task.
Evidence: on ten times the sf0.1 tables, 453 MB were shuffled for 68 MB of input. Expanded months were the largest part. Dealing the files' rows by ranges also ran the last step twice, to sample it.
Fix: rows travel as spans with a first and last month, reduced to one for each different span of a person, and become months only in the person's task. The files' rows are rebalanced by month, which needs no sample and splits large months.
Effect: at 1 GB of input CPU 895 -> 664 s, shuffle 6.50 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.17 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4019 -> 2880 s, shuffle 41.14 -> 17.21 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 7.13 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 787 -> 703 s, shuffle 6.10 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.11 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -433,10 +433,10 @@ def employee_month_snapshot(
     spark: SparkSession, folder: str, start: str = TREND_START, end: str = TREND_END, target: str | None = None
 ) -> DataFrame:
     """Writes the snapshot to `target`, a fresh folder unless given, with a subfolder for each month;
-    returns it. Tasks hold ranges of months and people, so a month isn't gathered in one."""
+    returns it. Spark gathers small months in a task and splits large ones over several."""
     hr, path = HRTables(spark, folder), target or new_work_folder(spark, "employee_months")
     rows = service.employee_month_snapshot(hr.employees, hr.salaries, hr.performance_reviews, start, end)
-    rows.repartitionByRange("month_end", "employee_id").write.mode("overwrite").partitionBy("month_end").parquet(path)
+    rows.hint("rebalance", F.col("month_end")).write.mode("overwrite").partitionBy("month_end").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

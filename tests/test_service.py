@@ -97,3 +97,26 @@ def test_tasks_are_dealt_by_months(spark, capsys, monkeypatch):
     salaries, reviews = (spark.createDataFrame([], SCHEMAS[name]) for name in ("salaries", "performance_reviews"))
     service.employee_month_snapshot(employees, salaries, reviews, "2018-01", "2026-12").explain()
     assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out  # for 108 months
+
+
+def test_months_are_made_after_the_last_shuffle(spark, capsys, monkeypatch):
+    monkeypatch.setattr(service, "MONTHS_PER_TASK", 10)  # so that there are several tasks
+    employees = _table(spark, "employees", [{"employee_id": 1, "hire_date": dt.date(2010, 1, 1)}])
+    salaries, reviews = (_table(spark, name, []) for name in ("salaries", "performance_reviews"))
+    service.employee_month_snapshot(employees, salaries, reviews, "2018-01", "2026-12").explain()
+    later, made, _ = capsys.readouterr().out.partition("Generate explode")
+    assert made and "Exchange" not in later
+
+
+def test_repeated_people_and_long_histories_give_one_row_a_month(spark):
+    day = dt.date
+    employees = _table(spark, "employees", [
+        {"employee_id": 1, "hire_date": day(2024, 1, 1), "termination_date": day(2024, 3, 1)}, {"employee_id": 1, "hire_date": day(2024, 2, 1)},
+    ])
+    pay = [{"salary_id": i, "employee_id": 1, "effective_date": day(2024, 1, 1 + i % 20), "salary_amount": Decimal(i)} for i in range(100)]
+    pay += [{"salary_id": 100, "effective_date": day(2024, 1, 31), "salary_amount": Decimal(7)}]
+    reviews = [{"review_id": i, "employee_id": 1, "review_date": day(2023, 12, 1 + i % 20), "rating": Decimal(i % 5)} for i in range(100)]
+    rows = service.employee_month_snapshot(employees, _table(spark, "salaries", pay), _table(spark, "performance_reviews", reviews), "2024-01", "2024-03")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        (day(2024, 1, 31), 1, 30, 99, 4), (day(2024, 2, 29), 1, 28, 99, 4), (day(2024, 3, 31), 1, 59, 99, 4),
+    ]
