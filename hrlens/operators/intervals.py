data_quality_summary: compare pay rows directly unless a person has many

Symptom: the load checks shuffled three times the size of their tables, nearly all of it for overlapping pay rows.
Evidence: on ten times the sf0.1 tables, check_salary_intervals wrote 179 of the summary's 211 MB. Each pay row of a person with overlaps was spread over about 25 day blocks, which were shuffled for several joins, though nobody has more than 11 pay rows.
Fix: people with up to 100 pay rows have them compared with each other after one shuffle. Day blocks are used only for longer histories, so no large group is compared pair by pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 515 s, shuffle 2.57 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.47 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 756 -> 285 MB; at 6 GB of input CPU 3062 -> 1363 s, shuffle 15.51 -> 4.20 GB, spill 0.60 -> 0.61 GB, read 3.36 -> 2.84 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1620 -> 973 MB; with hot keys, at 1 GB of input CPU 2646 -> 1890 s, shuffle 7.26 -> 6.18 GB, spill 0.24 -> 0.00 GB, read 0.64 -> 0.71 GB, longest task 283 -> 191 s, peak JVM execution memory of a task 2081 -> 2316 MB.

@@ -4,9 +4,9 @@ Intervals are [start, end) on calendar days; a NULL end is open. Two rows of
 the same group overlap when a.start < b.end and b.start < a.end. For every row
 we want the smallest id of another overlapping row of its group.
 
-Comparing all pairs of a group costs the square of its size, which breaks when
-one group holds a large share of the rows. Instead, days are numbered and cut
-into dyadic blocks (2^k days at level k). For two non-empty intervals, one
+Comparing all pairs of a group costs the square of its size. That is the cheapest way for the few
+rows of most groups, but breaks when one group holds a large share of the rows. In larger groups,
+days are numbered and cut into dyadic blocks (2^k days at level k). For two non-empty intervals, one
 overlaps the other exactly when the start of one lies inside the other, so:
 
 - starts inside a row's interval: each start lies in one block per level, and
@@ -43,6 +43,7 @@ from hrlens.sources.tables import new_work_folder, write_snapshot
 # Days are counted from 0001-01-01 (1970-01-01 is day 719162); an open end sits after 9999-12-31.
 EPOCH_DAY = 719_162
 OPEN_END = 3_652_100
+PAIRED_ROWS = 100  # up to here, comparing a group's rows costs less than spreading them over blocks
 
 
 def day_number(c: Column) -> Column:
@@ -151,30 +152,46 @@ def _with_overlaps(base: DataFrame) -> DataFrame:
     return base.join(overlapping.select("_g").hint("merge"), "_g", "left_semi")
 
 
+def _paired(base: DataFrame) -> DataFrame:
+    """Overlapping partners by comparing the rows of each group."""
+    others = base.select("_g", F.col("_id").alias("_other"), F.col("_lo").alias("_from"), F.col("_hi").alias("_to"))
+    return base.join(others.hint("merge"), "_g").where("_id != _other AND _lo < _to AND _from < _hi").select("_id", "_g", "_other")
+
+
+def _through_blocks(base: DataFrame) -> DataFrame:
+    """Overlapping partners through dyadic day blocks.
+
+    Every end is capped at one day after the latest start, which keeps every overlap (all starts lie
+    before the cap) and keeps open intervals short.
+    """
+    cap = base.select(F.max("_lo") + F.lit(1)).scalar()
+    capped = base.withColumns({"_hi": F.least("_hi", cap), "_row": F.struct("_id", "_g")})
+    found = write_snapshot(_with_overlaps(capped), new_work_folder(base.sparkSession, "overlapping_intervals"))
+    first, last = found.agg(F.min(F.least("_lo", "_hi")), F.max(F.greatest("_lo", "_hi"))).first()
+    first, last = first or 0, last or 0
+    found = found.withColumns({"_lo": F.col("_lo") - first, "_hi": F.col("_hi") - first})
+    return _dyadic(found, (last - first).bit_length()).select("_row._id", "_row._g", "_other")
+
+
 def smallest_overlapping(rows: DataFrame, group: str, row_id: str, start: str, end: str) -> DataFrame:
     """Rows that overlap another row of their group, with the smallest such other id.
 
     `rows` needs non-NULL group and start. Rows sharing an id never count as
-    each other's partner. Every end is capped at one day after the latest start,
-    which keeps every overlap (all starts lie before the cap) and keeps open
-    intervals short. Returns (row_id, group, other_id) once per distinct
+    each other's partner. Returns (row_id, group, other_id) once per distinct
     (row_id, group).
     """
-    lo = day_number(F.col(start))
-    cap = rows.select(F.max(lo) + F.lit(1)).scalar()
-    hi = F.least(F.coalesce(day_number(F.col(end)), F.lit(OPEN_END)), cap)
-    base = rows.select(
-        F.col(row_id).alias("_id"), F.col(group).alias("_g"), lo.alias("_lo"), hi.alias("_hi")
-    ).withColumn("_row", F.struct("_id", "_g"))
-    found = write_snapshot(_with_overlaps(base), new_work_folder(rows.sparkSession, "overlapping_intervals"))
-    first, last = found.agg(F.min(F.least("_lo", "_hi")), F.max(F.greatest("_lo", "_hi"))).first()
-    first, last = first or 0, last or 0
-    found = found.withColumns({"_lo": F.col("_lo") - first, "_hi": F.col("_hi") - first})
-    return (
-        _dyadic(found, (last - first).bit_length())
-        .groupBy("_row")
-        .agg(F.min("_other").alias("other_id"))
-        .select(F.col("_row._id").alias(row_id), F.col("_row._g").alias(group), "other_id")
+    spark = rows.sparkSession
+    hi = F.coalesce(day_number(F.col(end)), F.lit(OPEN_END))
+    base = rows.select(F.col(row_id).alias("_id"), F.col(group).alias("_g"), day_number(F.col(start)).alias("_lo"), hi.alias("_hi"))
+    large = base.groupBy("_g").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > PAIRED_ROWS).select("_g")
+    large = write_snapshot(large, new_work_folder(spark, "large_groups"))
+    if large.isEmpty():
+        found = _paired(base)
+    else:  # small groups are written first, so that no large one is sorted with them in one task
+        small = write_snapshot(base.join(large.hint("merge"), "_g", "left_anti"), new_work_folder(spark, "small_groups"))
+        found = _paired(small).unionByName(_through_blocks(base.join(large.hint("merge"), "_g", "left_semi")))
+    return found.groupBy("_id", "_g").agg(F.min("_other").alias("other_id")).select(
+        F.col("_id").alias(row_id), F.col("_g").alias(group), "other_id"
     )
 
 

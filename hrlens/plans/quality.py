@@ -128,8 +128,8 @@ def check_salary_intervals(salaries: DataFrame) -> DataFrame:
 
     - end_before_start: end_date < effective_date.
     - overlap: another row of the same employee intersects it; other_salary_id
-      is the smallest such row. Found with dyadic day blocks
-      (operators.intervals), so no pair of rows of one employee is compared.
+      is the smallest such row (operators.intervals). Only the rows of short
+      histories are compared with each other.
     - duplicate: a row with a smaller salary_id has the same employee, amount,
       start and end (NULLs equal); other_salary_id is the smallest. Found with
       an aggregate per repeated value and a join back, so no group is gathered

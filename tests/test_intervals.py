@@ -50,6 +50,21 @@ def test_matches_pairwise_comparison(spark):
     assert {(r.rid, r.grp): r.other_id for r in found} == expected
 
 
+def test_small_groups_need_no_blocks(spark, capsys):
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(days=n)
+    rows = [(i, i // 100, day(i % 7), day(i % 5)) for i in range(200)]  # some end before they start
+    search = lambda rows: smallest_overlapping(spark.createDataFrame(rows, "rid bigint, grp bigint, s date, e date"), "grp", "rid", "s", "e")
+    found = search(rows)
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    assert {(r.rid, r.grp): r.other_id for r in found.collect()} == _brute_force(rows)
+    rows.append((200, 1, day(3), None))  # now one group is large
+    found = search(rows)
+    found.explain()
+    assert "explode" in capsys.readouterr().out
+    assert {(r.rid, r.grp): r.other_id for r in found.collect()} == _brute_force(rows)
+
+
 def test_longest_runs_match_a_walk_over_the_days(spark):
     draw, day0 = random.Random(5), dt.date(2020, 1, 1)
     day = lambda n: day0 + dt.timedelta(days=n)
